@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01").cast("date")
-
 
 def _day_number(ts: Column) -> Column:
-    return F.datediff(F.to_date(ts), _EPOCH).cast("long")
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
 
 
 def minute_key(ts) -> Column:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from funnelscope import config
 from funnelscope.functions.exact import mean, pct, ratio
 
-_ALL = Window.orderBy("stage_order").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _all_stages():
+    return Window.orderBy("stage_order").rowsBetween(Window.unboundedPreceding,
+                                                     Window.unboundedFollowing)
 
 
 def stages_frame(spark: SparkSession, stages=config.FUNNEL_STAGES) -> DataFrame:
@@ -41,7 +43,7 @@ def funnel_stage_metrics(events_clean: DataFrame, stages=config.FUNNEL_STAGES) -
         F.broadcast(stages_frame(spark, stages)), "stage")
     w = Window.orderBy("stage_order")
     m = (counts.withColumn("prev_stage_users", F.lag("users_at_stage").over(w))
-               .withColumn("_first", F.first("users_at_stage").over(_ALL)))
+               .withColumn("_first", F.first("users_at_stage").over(_all_stages())))
     n, p = F.col("users_at_stage"), F.col("prev_stage_users")
     first = p.isNull()
     return m.select(

@@ -15,9 +15,16 @@ from funnelscope import config
 from funnelscope.functions.exact import mean, money_pct, pct, ratio
 from funnelscope.functions.keys import month_start
 
-_TOTAL = Window.partitionBy()
-_OK = F.col("payment_status") == config.SUCCESS
-_FAILED = F.col("payment_status") == config.FAILED
+def _total():
+    return Window.partitionBy()
+
+
+def _ok():
+    return F.col("payment_status") == config.SUCCESS
+
+
+def _failed():
+    return F.col("payment_status") == config.FAILED
 
 
 def _order_sums(amount="order_amount", count=None):
@@ -25,10 +32,10 @@ def _order_sums(amount="order_amount", count=None):
     if count is None:
         return [
             F.count(F.lit(1)).alias("total_orders"),
-            F.count(F.when(_OK, F.lit(1))).alias("successful_orders"),
-            F.count(F.when(_FAILED, F.lit(1))).alias("failed_orders"),
-            F.sum(F.when(_OK, F.col(amount)).otherwise(F.lit(0))).alias("total_revenue"),
-            F.sum(F.when(_FAILED, F.col(amount)).otherwise(F.lit(0))).alias("failed_payment_revenue_lost"),
+            F.count(F.when(_ok(), F.lit(1))).alias("successful_orders"),
+            F.count(F.when(_failed(), F.lit(1))).alias("failed_orders"),
+            F.sum(F.when(_ok(), F.col(amount)).otherwise(F.lit(0))).alias("total_revenue"),
+            F.sum(F.when(_failed(), F.col(amount)).otherwise(F.lit(0))).alias("failed_payment_revenue_lost"),
             F.sum(F.col(amount)).alias("_all_amount"),
         ]
     return [F.sum(c).alias(c) for c in ("total_orders", "successful_orders", "failed_orders",
@@ -42,8 +49,9 @@ def _typed(df: DataFrame, extra=()) -> list:
         F.col("total_orders").cast("long").alias("total_orders"),
         F.col("successful_orders").cast("long").alias("successful_orders"),
         F.col("failed_orders").cast("long").alias("failed_orders"),
-        F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
-        F.col("failed_payment_revenue_lost").cast("decimal(20,2)").alias("failed_payment_revenue_lost"),
+        F.coalesce("total_revenue", F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
+        F.coalesce("failed_payment_revenue_lost", F.lit(0)).cast("decimal(20,2)")
+        .alias("failed_payment_revenue_lost"),
         mean(F.col("total_revenue"), F.col("successful_orders")).alias("aov"),
     ]
 
@@ -61,7 +69,7 @@ def revenue_overall(orders_clean: DataFrame) -> DataFrame:
         pct(F.col("failed_orders"), F.col("total_orders")).alias("failed_payment_rate_pct"),
         money_pct(F.col("failed_payment_revenue_lost"), F.col("_all_amount")).alias("failed_revenue_rate_pct"),
         F.col("anomalous_orders").cast("long").alias("anomalous_orders"),
-        F.col("_anom").cast("decimal(20,2)").alias("anomalous_revenue"),
+        F.coalesce("_anom", F.lit(0)).cast("decimal(20,2)").alias("anomalous_revenue"),
     )
 
 
@@ -91,7 +99,7 @@ def revenue_by(orders_clean: DataFrame, users_clean: DataFrame, segment: DataFra
     out = g.select(
         *_typed(g, [dim]),
         pct(F.col("failed_orders"), F.col("total_orders")).alias("failed_payment_rate_pct"),
-        money_pct(rev, F.sum(rev).over(_TOTAL)).alias("revenue_share_pct"),
+        money_pct(rev, F.sum(rev).over(_total())).alias("revenue_share_pct"),
     )
     return out.join(F.broadcast(ctx), out[dim] == ctx["_seg"], "left").drop("_seg")
 
@@ -237,7 +245,7 @@ def payment_failure_by_device_source(orders_clean: DataFrame, users_clean: DataF
         F.sum("failed_orders").cast("long").alias("failed_orders"))
     t, f = F.col("total_orders"), F.col("failed_orders")
     rate = pct(f, t)
-    overall = pct(F.sum(f).over(_TOTAL), F.sum(t).over(_TOTAL))
+    overall = pct(F.sum(f).over(_total()), F.sum(t).over(_total()))
     return g.select("device_type", "traffic_source", "total_orders", "failed_orders",
                     rate.alias("failure_rate_pct"),
                     (rate - overall).cast("decimal(20,2)").alias("excess_pts"))

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from funnelscope import config
 from funnelscope.functions.exact import Frac, money_pct, pct, ratio, units
 
-_TOTAL = Window.partitionBy()
+
+def _total():
+    return Window.partitionBy()
+
 
 # Stage flag columns of the per-user base, in funnel order.
 STAGE_FLAGS = ["did_visit", "did_product_view", "did_add_to_cart", "did_checkout", "did_payment"]
@@ -102,7 +105,7 @@ def segment_funnel(base: DataFrame, orders_clean: DataFrame, dim: str) -> DataFr
     cols += [
         pct(p, v).alias("end_to_end_conv_pct"), "total_revenue", "total_failed_orders",
         lost.round(2).alias("est_revenue_lost"),
-        pct(v, F.sum(v).over(_TOTAL)).alias("traffic_share_pct"),
+        pct(v, F.sum(v).over(_total())).alias("traffic_share_pct"),
     ]
     return g.select(*cols)
 
@@ -121,7 +124,7 @@ def segment_source_funnel(base: DataFrame, orders_clean: DataFrame) -> DataFrame
     """
     f = segment_funnel(base, orders_clean, "traffic_source")
     v, p = F.col("users_visit"), F.col("users_payment")
-    all_v, all_p = F.sum(v).over(_TOTAL), F.sum(p).over(_TOTAL)
+    all_v, all_p = F.sum(v).over(_total()), F.sum(p).over(_total())
     return f.withColumn("source_quality_score", ratio(p * all_v, v * all_p, 3).cast("decimal(20,3)")) \
         .orderBy(F.desc_nulls_last("end_to_end_conv_pct"), F.asc_nulls_first("traffic_source"))
 
@@ -137,7 +140,7 @@ def segment_country_funnel(base: DataFrame, orders_clean: DataFrame) -> DataFram
     return f.select(
         "*",
         ratio(rev, F.col("users_payment"), 2, num_scale=2).alias("aov_by_country"),
-        money_pct(rev, F.sum(rev).over(_TOTAL)).alias("revenue_share_pct"),
+        money_pct(rev, F.sum(rev).over(_total())).alias("revenue_share_pct"),
     ).orderBy(F.desc_nulls_first("est_revenue_lost"), F.asc_nulls_first("country"))
 
 

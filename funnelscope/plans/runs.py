@@ -24,13 +24,16 @@ from funnelscope.sources.store import TableStore, inputs_fingerprint, shared_roo
 # Raw table name in storage -> name reported by ingestion.
 RAW_NAMES = {"shop_users": "users", "shop_events": "events", "shop_orders": "orders"}
 
-# How a script's returned table is ordered for display.
-_RESULT_ORDER = {
-    "data_quality_report": [F.desc("records_affected"), F.asc("issue")],
-    "what_if_simulation": [F.desc_nulls_last("revenue_uplift"), F.asc("scenario_name")],
-    "priority_table": [F.asc("priority_rank")],
-    "segment_summary": [F.asc("dimension"), F.asc_nulls_first("segment_value")],
-}
+
+
+def _result_order(name: str) -> list:
+    """How a script's returned table is ordered for display."""
+    return {
+        "data_quality_report": [F.desc("records_affected"), F.asc("issue")],
+        "what_if_simulation": [F.desc_nulls_last("revenue_uplift"), F.asc("scenario_name")],
+        "priority_table": [F.asc("priority_rank")],
+        "segment_summary": [F.asc("dimension"), F.asc_nulls_first("segment_value")],
+    }.get(name, [])
 
 
 def default_store(spark: SparkSession, raw: ShopTables) -> TableStore:
@@ -48,7 +51,7 @@ def run_script(raw: ShopTables, store: TableStore, script: str) -> DataFrame:
     for name in names:
         model.table(name)
     result = store.read(names[-1])
-    order = _RESULT_ORDER.get(names[-1])
+    order = _result_order(names[-1])
     return result.orderBy(*order) if order else result
 
 
