@@ -19,6 +19,7 @@ from funnelscope.operators import quality as Q
 from funnelscope.operators import revenue as R
 from funnelscope.operators import scenarios as W
 from funnelscope.operators import segments as S
+from funnelscope.operators import synth as G
 from funnelscope.plans import runs
 from funnelscope.plans.model import ShopModel
 from funnelscope.sources.io import load_shop_tables
@@ -344,3 +345,35 @@ def materialize_clean_events(spark, data_dir):
     raw = load_shop_tables(spark, data_dir)
     return runs.materialize_clean_events(ShopModel(raw).table("clean_events"),
                                          runs.default_store(spark, raw))
+
+
+# ---- synthetic load-test data ---------------------------------------------
+
+SYNTH_SEED = 42
+
+
+def _shop_user_ids(spark, data_dir):
+    return load_shop_tables(spark, data_dir, with_params=False).users.select("user_id").distinct()
+
+
+def synth_users(spark, data_dir):
+    """As many synthetic users as shop_users has rows."""
+    n = load_shop_tables(spark, data_dir, with_params=False).users.count()
+    return G.synth_users(spark, n, SYNTH_SEED)
+
+
+def synth_events(spark, data_dir):
+    """One synthetic journey per distinct shop user id."""
+    return G.synth_events(_shop_user_ids(spark, data_dir), SYNTH_SEED)
+
+
+def synth_orders(spark, data_dir):
+    """Synthetic orders for a sample of the distinct shop user ids."""
+    return G.synth_orders(_shop_user_ids(spark, data_dir), SYNTH_SEED)
+
+
+def synth_load_test_tables(spark, data_dir):
+    """Write load-test users, events and orders sized like shop_users; rows per table."""
+    raw = load_shop_tables(spark, data_dir)
+    n = raw.users.count()
+    return runs.synth_load_test_tables(runs.default_store(spark, raw), n, SYNTH_SEED)

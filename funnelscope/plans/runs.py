@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from funnelscope import __version__
 from funnelscope.functions.keys import month_start
+from funnelscope.operators import synth as G
 from funnelscope.plans.model import RUN_TABLES, STORED_TABLES, ShopModel
 from funnelscope.sources import schemas
 from funnelscope.sources.io import ShopTables, table_row_counts
@@ -106,3 +107,17 @@ def read_partitioned_clean_events(store: TableStore, schema,
                                   name: str = "clean_events_by_month") -> DataFrame:
     with_month = StructType([*schema.fields, StructField("event_month", DateType())])
     return store.spark.read.schema(with_month).parquet(store.path(name))
+
+
+def synth_load_test_tables(store: TableStore, n: int, seed: int) -> DataFrame:
+    """Write synthetic users (with repeated user rows), events and orders; rows per table.
+
+    Events and orders are generated from the distinct user ids, so each user
+    has one journey and possibly one order, as in the shop's own data.
+    """
+    spark = store.spark
+    users = store.write("loadtest/users", G.duplicate_users(G.synth_users(spark, n, seed), seed))
+    ids = G.synth_users(spark, n, seed).select("user_id")
+    events = store.write("loadtest/events", G.synth_events(ids, seed))
+    orders = store.write("loadtest/orders", G.synth_orders(ids, seed))
+    return table_row_counts(users=users, events=events, orders=orders)

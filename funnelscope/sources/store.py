@@ -118,9 +118,11 @@ def merge_first_per_key(spark: SparkSession, path: str, incoming: DataFrame,
     if not touched:
         return []
     merged = incoming
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-        merged = keep_first(stored.select(*incoming.columns).unionByName(incoming), keys, order)
+    # Dynamic overwrites commit whole bucket folders and leave no _SUCCESS
+    # marker at the root, so the folder itself marks an existing table.
+    if path_exists(spark, path):
+        stored = spark.read.schema(incoming.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
+        merged = keep_first(stored.unionByName(incoming), keys, order)
     shared_root(spark)
     # Materialise the merge before its source buckets are overwritten.
     merged = merged.checkpoint(eager=True)
