@@ -5,9 +5,10 @@ such as 23 / 160 * 100 can round to 14.37 instead of 14.38.  Here every ratio is
 kept as a fraction of two integers (money in cents) and rounded once, with
 integer division:
 
-    round(n / d, s) = sign * ((2 * |n| * 10^s + |d|) div (2 * |d|)) * 10^-s
+    round(n / d, s) = sign * floor((2 * |n| * 10^s + |d|) / (2 * |d|)) * 10^-s
 
-Integers are carried as decimal(38,0), so numerators up to 38 digits are exact.
+Integers are carried as decimal(38,0), so numerators up to 38 digits are exact,
+and a result too large for its type raises an error instead of wrapping.
 A zero or NULL denominator gives NULL instead of an error.
 """
 
@@ -52,7 +53,10 @@ def round_div(n, d, scale: int) -> Column:
     d = F.nullif(integer(d), F.lit(Decimal(0)).cast(INT38))
     num = (F.abs(n) * F.lit(Decimal(2 * 10**scale))).cast(INT38) + F.abs(d)
     den = (F.abs(d) * F.lit(Decimal(2))).cast(INT38)
-    q = F.call_function("div", num.cast(INT38), den)
+    num = num.cast(INT38)
+    # (num - num % den) / den is an exact integer quotient in decimal
+    # arithmetic; Spark's `div` would return a bigint that wraps on overflow.
+    q = ((num - num % den) / den).cast(INT38)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     out = f"decimal(20,{scale})"
     if scale == 0:

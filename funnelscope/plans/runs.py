@@ -37,11 +37,23 @@ def _result_order(name: str) -> list:
     }.get(name, [])
 
 
+# Optional session setting that separates stores over the same inputs, for
+# example one per environment or per load test.
+STORE_TAG_CONF = "spark.funnelscope.storeTag"
+
+
 def default_store(spark: SparkSession, raw: ShopTables) -> TableStore:
-    """A store under the session's shared folder, keyed by the input files."""
+    """A store under the session's shared folder, keyed by the input files.
+
+    The key is the library version, a fingerprint of the input files and the
+    optional `spark.funnelscope.storeTag` setting.
+    """
     frames = [f for f in (raw.users, raw.events, raw.orders, raw.scenario_params,
                           raw.problem_judgements) if f is not None]
     key = f"{__version__}-{inputs_fingerprint(spark, *frames)}"
+    tag = spark.conf.get(STORE_TAG_CONF, None)
+    if tag:
+        key = f"{key}-{tag}"
     return TableStore(spark, f"{shared_root(spark)}/funnelscope/{key}")
 
 
