@@ -41,9 +41,16 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str = "",
                fmt: str = "parquet") -> DataFrame:
-    """Read one table with a fixed schema after checking the stored schema."""
+    """Read one table with a fixed schema after checking the stored schema.
+
+    Parquet files are listed once: the stored schema comes from that listing,
+    and once it is checked the declared columns are selected from the same
+    relation, so only they reach the scan.
+    """
     if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema, schema, name or path)
+        stored = spark.read.parquet(path)
+        check_schema(stored.schema, schema, name or path)
+        return stored.select(*[F.col(f"`{f.name}`") for f in schema.fields])
     return spark.read.schema(schema).format(fmt).load(path)
 
 
