@@ -44,11 +44,17 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     NULL equals NULL in the key.  A missing product_id becomes
     'UNKNOWN_PRODUCT' on every kept row, whatever the event.
     """
-    best = keep_first(events.select(*EVENT_COLUMNS),
-                      ["user_id", "event_name", "timestamp"], ["event_id"])
+    return _first_events(events.select(*EVENT_COLUMNS))
+
+
+def _first_events(events: DataFrame, extra_keys: tuple | list = ()) -> DataFrame:
+    """The dedupe rule, with optional key columns derived from the timestamp."""
+    keys = ["user_id", *extra_keys, "event_name", "timestamp"]
+    best = keep_first(events, keys, ["event_id"])
     return best.select(
         "event_id", "user_id", "event_name", "timestamp",
         F.coalesce("product_id", F.lit(config.UNKNOWN_PRODUCT)).alias("product_id"),
+        *extra_keys,
     )
 
 
@@ -75,10 +81,12 @@ def previous_timestamp(df: DataFrame, user: str = "user_id", ts: str = "timestam
     previous row is found inside the slice, and the first row of a slice takes
     the last timestamp of the user's previous non-empty slice, which comes from
     a small per-slice summary.  Work per task is bounded by a slice, not by a
-    user.
+    user.  A `_slice` column already on `df` (as `slice_key(ts, slice_hours)`)
+    is used as it is, so a caller that partitioned by it keeps that partitioning.
     """
     sl = "_slice"
-    df = df.withColumn(sl, slice_key(ts, slice_hours))
+    if sl not in df.columns:
+        df = df.withColumn(sl, slice_key(ts, slice_hours))
     within = Window.partitionBy(user, sl).orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
     df = (df.withColumn("_prev_in_slice", F.lag(ts).over(within))
             .withColumn("_first_in_slice", F.row_number().over(within) == 1))
@@ -101,8 +109,16 @@ def clean_events(events: DataFrame, users_clean: DataFrame,
     is_delayed is true when the gap to the previous event is strictly more than
     `max_gap_seconds`, fractions of a second counting; a first event or a NULL
     timestamp on either side gives false.
+
+    The rows are hash-partitioned once by (user_id, wall-clock slice): the
+    deduplication key holds the slice (a function of the timestamp, so the
+    result is the same) and the previous-row window is keyed by it, so both
+    run on that one partitioning instead of shuffling the events twice.
     """
-    ev = previous_timestamp(dedupe_events(events))
+    sliced = (events.select(*EVENT_COLUMNS)
+              .withColumn("_slice", slice_key("timestamp", config.USER_SLICE_HOURS))
+              .repartition("user_id", "_slice"))
+    ev = previous_timestamp(_first_events(sliced, ["_slice"]))
     gap = F.expr(f"INTERVAL {int(max_gap_seconds)} SECONDS")
     ev = ev.select(
         *EVENT_COLUMNS,

@@ -27,3 +27,13 @@ def test_event_windows_are_sliced(spark, sf_small):
     # Every window over events partitions by the user and a time slice, except the
     # one over per-slice summaries.
     assert any("_slice" in w for w in windows)
+
+
+def test_clean_events_dedupe_shares_the_window_partitioning(spark, sf_small):
+    m = ShopModel(load_shop_tables(spark, sf_small))
+    plan = m.table("clean_events")._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # The dedupe runs on the (user, slice) partitioning of the window, so no
+    # exchange is keyed by the event name.
+    assert not [e for e in exchanges if "event_name" in e]
+    assert any("_slice" in e for e in exchanges)
