@@ -46,14 +46,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def inputs_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
-    """A short hash of the files behind the frames: names, sizes and change times."""
-    h = hashlib.sha1()
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            p, fs = _hadoop_path(spark, f)
-            st = fs.getFileStatus(p)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
-    return h.hexdigest()[:16]
+    """A short hash of the files behind the frames: names, sizes and change times.
+
+    The file statuses are read by Spark's binary-file source with the content
+    column left out, so no file is opened; each file's status is hashed on the
+    executors and the hashes are summed, which does not depend on the order of
+    the files.  Only one row comes back to the driver.
+    """
+    files = sorted({f for df in frames for f in df.inputFiles()})
+    if not files:
+        return hashlib.sha1(b"no input files").hexdigest()[:16]
+    status = spark.read.format("binaryFile").load(files)
+    row = status.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return hashlib.sha1(f"{row['n']}|{row['h']}".encode()).hexdigest()[:16]
 
 
 class TableStore:
