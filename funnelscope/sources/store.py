@@ -32,15 +32,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for derived tables and checkpoints of this session."""
+    """The shared folder for derived tables and checkpoints of this session.
+
+    The session's `spark.checkpoint.dir` comes first, then a folder set with
+    `setCheckpointDir`.  A local session with neither gets one scratch folder,
+    which stays the same for as long as the session lives.
+    """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="funnelscope-")
-    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="funnelscope-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")
 
