@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import simhash
+from funnelscope.llm import lines, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by SimHash over three-word shingles, up to three bits apart."""
     return simhash.near_duplicate_groups(
         _table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that an earlier document holds, as a digest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.drop_shared_lines(docs).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
