@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import lines, simhash, topk
+from funnelscope.llm import decontaminate, lines, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best other vectors for every fiftieth vector."""
     vectors = _table(spark, data_dir, "embeddings")
     return topk.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its containment."""
+    return decontaminate.leaked_items(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
