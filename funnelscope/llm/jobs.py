@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontaminate, lines, simhash, topk
+from funnelscope.llm import decontaminate, lines, quality, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its containment."""
     return decontaminate.leaked_items(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its probability of being junk or toxic, and whether it stays."""
+    return quality.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
