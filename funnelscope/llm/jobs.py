@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontaminate, lines, quality, simhash, topk
+from funnelscope.llm import decontaminate, lines, mixing, quality, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its probability of being junk or toxic, and whether it stays."""
     return quality.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+#: The corpus mix by language.
+LANGUAGE_MIX = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
+
+def language_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, domain): texts of known language that reviewers found clean."""
+    clean = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    return docs.select("doc_id", "text", F.col("lang").alias("domain")).join(clean, "doc_id", "left_semi")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling rates that bring the documents to the corpus mix by language."""
+    docs = _table(spark, data_dir, "documents")
+    return mixing.mix(docs, language_examples(docs, _table(spark, data_dir, "labels")), LANGUAGE_MIX)
