@@ -6,10 +6,11 @@ as Parquet.  Each job reads its whole table and returns its full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.llm import decontaminate, lines, mixing, quality, simhash, topk
+from funnelscope.llm import personal_data as pii
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling rates that bring the documents to the corpus mix by language."""
     docs = _table(spark, data_dir, "documents")
     return mixing.mix(docs, language_examples(docs, _table(spark, data_dir, "labels")), LANGUAGE_MIX)
+
+
+def _listed(spans: Column, kind: str | None = None) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.lit(kind) if kind else s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the number of e-mail and IP addresses, card and phone numbers, and all spans."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+    listed = [F.when(F.size(kind) > 0, _listed(F.col(kind), kind)) for kind in pii.KINDS]
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(F.concat_ws(",", *listed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
