@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.llm import decontaminate, lines, mixing, quality, simhash, topk
+from funnelscope.llm import main_text as pages
 from funnelscope.llm import personal_data as pii
 
 
@@ -76,3 +77,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
         F.sha2(F.concat_ws(",", *listed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return pages.main_text(_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
