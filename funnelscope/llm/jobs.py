@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontaminate, lines, mixing, quality, simhash, topk
+from funnelscope.llm import decontaminate, licenses, lines, mixing, quality, simhash, topk
 from funnelscope.llm import main_text as pages
 from funnelscope.llm import personal_data as pii
 
@@ -83,3 +83,8 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     return pages.main_text(_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence statement in the documents."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
