@@ -164,7 +164,8 @@ class LineIndex:
         """(doc_id, keys): the line keys that each indexed document loses."""
         hits = stored(self._maybe_shared(), "maybe-shared-lines")
         # The filter keeps all holders of a shared key, so counting the hits is exact.
-        return hits.join(shared_keys(hits), "key").where("doc_id <> owner").groupBy("doc_id").agg(
+        # Stored, the counts no longer tie the join to one task per key: a very common line is split.
+        return hits.join(stored(shared_keys(hits), "shared-lines"), "key").where("doc_id <> owner").groupBy("doc_id").agg(
             F.collect_set("key").alias("keys"))
 
     def clean(self, docs: DataFrame) -> DataFrame:
