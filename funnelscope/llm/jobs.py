@@ -53,9 +53,9 @@ LANGUAGE_MIX = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def language_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain): texts of known language that reviewers found clean."""
+    """(doc_id, domain): documents of known language that reviewers found clean."""
     clean = labels.where("quality = 1 and toxic = 0").select("doc_id")
-    return docs.select("doc_id", "text", F.col("lang").alias("domain")).join(clean, "doc_id", "left_semi")
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(clean, "doc_id", "left_semi")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,8 +205,9 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     branches = looks.groupBy("host", "path").agg(
         F.sum(F.when(F.col("is_layout"), F.col("n"))).alias("pages"),
         spread(True).alias("layouts"), spread(False).alias("texts"))
-    branches = branches.select("host", "path", "pages", (
-        LAYOUT_WEIGHT * entropy("layouts") + (1 - LAYOUT_WEIGHT) * entropy("texts")).alias("importance"))
+    branches = stored(branches.select("host", "path", "pages", (
+        LAYOUT_WEIGHT * entropy("layouts") + (1 - LAYOUT_WEIGHT) * entropy("texts")).alias("importance")),
+        "site-branches")
     hosts = branches.where("path = ''").select("host", F.col("pages").alias("host_pages"))
     return branches.where("path <> ''").join(hosts, "host")
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.llm.tables import stored
+from funnelscope.llm.tables import bounded_sample, stored
 
 #: Labelled rows used to fit the classifier, and words it knows, at most.
 TRAINING_ROWS = 20_000
@@ -37,14 +37,17 @@ def _words(text: Column) -> Column:
     return F.split(F.coalesce(F.lower(plain), F.lit("")), " ")
 
 
-def word_weights(labelled: DataFrame, domains: list[str]) -> DataFrame:
+def word_weights(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
     """(word, w0, w1, ...): log-probability of frequent words in each domain."""
-    rows = stored(labelled.where(F.col("domain").isin(domains)).select("text", "domain")
-                  .orderBy(F.xxhash64("text", "domain")).limit(TRAINING_ROWS), "labelled-texts")
+    known = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "domain")
+    chosen = stored(bounded_sample(known, TRAINING_ROWS, "doc_id", "domain"), "labelled-rows")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        F.broadcast(chosen), "doc_id")  # at most TRAINING_ROWS rows
     counts = rows.select("domain", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''") \
         .groupBy("word").agg(F.count(F.lit(1)).alias("n"), *[
             F.count_if(F.col("domain") == d).alias(f"c{i}") for i, d in enumerate(domains)])
-    frequent = stored(counts.orderBy(F.desc("n"), "word").limit(VOCABULARY), "frequent-words")
+    frequent = stored(counts.where("n > 1").orderBy(F.desc("n"), "word").limit(VOCABULARY), "frequent-words")
     totals = frequent.agg(*[F.sum(f"c{i}") for i in range(len(domains))]).first()
     return frequent.select("word", *[
         F.log((F.col(f"c{i}") + SMOOTHING) / ((totals[i] or 0) + SMOOTHING * VOCABULARY)).alias(f"w{i}")
@@ -103,8 +106,8 @@ def fit_rates(members: DataFrame, shares: list[float]) -> DataFrame:
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """(doc_id, tokens, share_<domain>..., rate) for every document.
 
-    docs needs doc_id and text, labelled text and domain; other columns are not
-    read.  targets gives each domain's weight in the mix.  rate is how often the
+    docs needs doc_id and text, labelled doc_id and domain; other columns are
+    not read.  targets gives each domain's weight in the mix.  rate is how often the
     document should be drawn on average; 1 is once.  A null, empty or unknown
     text belongs to all domains alike.  Rows that repeat a doc_id count as one
     document; rows without doc_id take no part.  When no rates reach the
@@ -112,6 +115,6 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Data
     closest mix.  An empty table gives an empty result.
     """
     domains = sorted(targets)
-    members = stored(memberships(docs, word_weights(labelled, domains), domains), "memberships")
+    members = stored(memberships(docs, word_weights(docs, labelled, domains), domains), "memberships")
     return fit_rates(members, [targets[d] for d in domains]).select(
         "doc_id", "tokens", *[F.col(f"p{i}").alias(f"share_{d}") for i, d in enumerate(domains)], "rate")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.spans import SPAN, match_spans
-from funnelscope.llm.tables import stored
+from funnelscope.llm.tables import bounded_sample, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Proposals used to fit and calibrate the trees, at most.
@@ -106,7 +106,7 @@ def _with_features(spans: DataFrame) -> DataFrame:
 
 def _fit(proposals: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """The trees and the score from which on proposals are precise enough."""
-    sample = stored(proposals.orderBy(F.xxhash64("row", "span")).limit(TRAINING_SPANS), "span-examples")
+    sample = stored(bounded_sample(proposals, TRAINING_SPANS, "row", "span"), "span-examples")
     held_out = F.pmod(F.xxhash64("span"), F.lit(3)) == 0
     counts = sample.where(~held_out).groupBy("label").count().collect()
     if len(counts) < 2:

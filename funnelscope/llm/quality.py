@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.llm.tables import stored
+from funnelscope.llm.tables import bounded_sample, stored
 from funnelscope.llm.words import text_slices, word_hashes
 
 #: Labelled documents used to fit the classifier, at most.
@@ -114,9 +114,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     """
     bad = F.greatest(1 - F.col("quality"), F.col("toxic")).cast("double")
     chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), bad.alias("bad"))
-              .where("doc_id is not null and bad is not null").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    chosen = stored(chosen, "training-labels")
+              .where("doc_id is not null and bad is not null").dropDuplicates(["doc_id"]))
+    chosen = stored(bounded_sample(chosen, TRAINING_DOCUMENTS, "doc_id"), "training-labels")
     sample = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .join(F.broadcast(chosen), "doc_id")  # at most TRAINING_DOCUMENTS rows

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.components import smallest_reachable
-from funnelscope.llm.tables import stored
+from funnelscope.llm.tables import bounded_sample, stored
 
 BITS = 64
 SHINGLE_SEED = 42
@@ -181,8 +181,8 @@ def near_links(prints: DataFrame, max_distance: int, sample_rows: int = 4096) ->
     prints holds (fingerprint, node), one row per distinct fingerprint.
     """
     rows = prints.count()
-    sample = [r[0] for r in prints.select("fingerprint").orderBy(F.xxhash64("fingerprint"))
-              .limit(sample_rows).collect()]
+    sample = [r[0] for r in bounded_sample(
+        prints.select("fingerprint"), sample_rows, "fingerprint").collect()]
     plan = allocate(np.array(sample, dtype=np.int64), rows, max_distance)
     masks = _bucket_masks(plan)
     buckets = prints.select(
