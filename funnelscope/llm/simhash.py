@@ -146,6 +146,8 @@ def _links_in_buckets(keys: np.ndarray, prints: np.ndarray, ids: np.ndarray,
                       max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all near fingerprints of each bucket; rows sorted by bucket.
 
+    prints are unsigned, as bits of negative numbers would be miscounted.
+
     A bucket of b fingerprints gives fewer than 8 * b links: small buckets are
     compared in full, large ones are walked from neighbour to neighbour, where
     each fingerprint leaves the search once it is reached.
@@ -209,7 +211,7 @@ def near_links(prints: DataFrame, max_distance: int, sample_rows: int = 4096) ->
     def found(columns):
         kind, bits, values, ids = columns
         buckets_of = np.cumsum(np.r_[0, (kind[1:] != kind[:-1]) | (bits[1:] != bits[:-1])])
-        left, right = _links_in_buckets(buckets_of, values, ids, max_distance)
+        left, right = _links_in_buckets(buckets_of, values.view(np.uint64), ids, max_distance)
         return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())],
                                           ["node", "other"])
 
