@@ -107,7 +107,7 @@ def _with_features(spans: DataFrame) -> DataFrame:
 def _fit(proposals: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """The trees and the score from which on proposals are precise enough."""
     sample = stored(bounded_sample(proposals, TRAINING_SPANS, "row", "span"), "span-examples")
-    held_out = F.pmod(F.xxhash64("span"), F.lit(3)) == 0
+    held_out = F.pmod(F.xxhash64("row", "span"), F.lit(3)) == 0
     counts = sample.where(~held_out).groupBy("label").count().collect()
     if len(counts) < 2:
         return None

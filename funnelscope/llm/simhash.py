@@ -102,6 +102,7 @@ def _agreement(bits: np.ndarray, part: list[int]) -> tuple[float, np.ndarray]:
 
 def allocate(sample: np.ndarray, rows: int, max_distance: int) -> list[tuple[list[int], int]]:
     """The cheapest (bit positions, threshold) parts for `rows` fingerprints."""
+    rows = max(rows, 1)  # without rows every plan would seem free, however many keys it writes
     if len(sample) == 0:
         sample = np.zeros(1, dtype=np.int64)
     bits = np.unpackbits(sample.astype(">i8").view(np.uint8)).reshape(-1, BITS).astype(np.float64)
