@@ -124,7 +124,7 @@ def funnel_summary(stage_metrics: DataFrame, dropoff: DataFrame, orders_clean: D
         mean(F.col("_sum"), F.col("total_orders")).alias("avg_order_value"),
         "total_orders", "failed_orders",
         pct(F.col("failed_orders"), F.col("total_orders")).alias("failed_payment_pct"),
-        F.col("_failed_sum").cast("decimal(20,2)").alias("revenue_lost_to_failures"),
+        F.coalesce("_failed_sum", F.lit(0)).cast("decimal(20,2)").alias("revenue_lost_to_failures"),
         F.col("_worst.stage").alias("biggest_dropoff_stage"),
         F.col("_worst.d").cast("long").alias("biggest_dropoff_users"),
         F.col("total_estimated_revenue_lost").cast("decimal(20,2)").alias("total_estimated_revenue_lost"),

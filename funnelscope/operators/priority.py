@@ -105,7 +105,7 @@ def problem_candidates(dropoff: DataFrame, overall: DataFrame, country_revenue:
     best = country_revenue.filter(F.col("country").isNotNull() & rpv.isNotNull()).agg(
         F.min(F.struct(-rpv, F.col("country").alias("n"), rpv.alias("r"))).alias("b"))
     cf = country_funnel.select(F.col("country").alias("_c"), "est_revenue_lost", "users_visit")
-    best = best.join(F.broadcast(cf), F.col("b.n") == F.col("_c"), "left")
+    best = best.join(cf, F.col("b.n") == F.col("_c"), "left")
     p6 = _row(best, 6, F.concat(F.lit("Best country by revenue per visitor: "), F.coalesce("b.n", F.lit("none"))),
               F.col("est_revenue_lost"), F.lit(None), F.col("users_visit"),
               F.format_string("%s earns %s per visitor and loses %s in the funnel",

@@ -101,7 +101,7 @@ def revenue_by(orders_clean: DataFrame, users_clean: DataFrame, segment: DataFra
         pct(F.col("failed_orders"), F.col("total_orders")).alias("failed_payment_rate_pct"),
         money_pct(rev, F.sum(rev).over(_total())).alias("revenue_share_pct"),
     )
-    return out.join(F.broadcast(ctx), out[dim] == ctx["_seg"], "left").drop("_seg")
+    return out.join(ctx, out[dim] == ctx["_seg"], "left").drop("_seg")
 
 
 def _per_visitor(df: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def revenue_by_source(orders_clean, users_clean, source_funnel) -> DataFrame:
     """Per source, plus revenue_per_visitor and the source quality score."""
     r = _per_visitor(revenue_by(orders_clean, users_clean, source_funnel, "traffic_source"))
     q = source_funnel.select(F.col("traffic_source").alias("_seg"), "source_quality_score")
-    r = r.join(F.broadcast(q), r["traffic_source"] == q["_seg"], "left").drop("_seg")
+    r = r.join(q, r["traffic_source"] == q["_seg"], "left").drop("_seg")
     return r.orderBy(F.desc_nulls_first("revenue_per_visitor"), F.asc_nulls_first("traffic_source"))
 
 

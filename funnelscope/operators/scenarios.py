@@ -10,7 +10,9 @@ are one-row or per-segment aggregates, so these joins are tiny.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.exact import Frac, money_pct, money_text, ratio
@@ -52,7 +54,8 @@ def scenario_params_row(params: DataFrame, scenario_id: int) -> DataFrame:
         F.col("segment").alias("_segment"), F.col("target_segment").alias("_target"))
 
 
-def _result(df: DataFrame, u: Frac, uplift: Frac) -> DataFrame:
+def _result(df: DataFrame, u: Frac, uplift: Frac, *inputs: str) -> DataFrame:
+    """The scenario's row.  Without one of the `inputs` nobody is counted as affected."""
     base = Frac.of(F.col("baseline_revenue"), 2)
     return df.select(
         "scenario_name",
@@ -60,7 +63,8 @@ def _result(df: DataFrame, u: Frac, uplift: Frac) -> DataFrame:
         (base + uplift).round(2).alias("simulated_revenue"),
         uplift.round(2).alias("revenue_uplift"),
         uplift.pct_of(base).alias("uplift_pct"),
-        u.round(2).alias("users_impacted"),
+        F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in inputs], F.lit(True)),
+               u.round(2)).alias("users_impacted"),
         "ease_of_fix",
     )
 
@@ -69,7 +73,7 @@ def what_if_checkout_conversion(baseline: DataFrame, params: DataFrame) -> DataF
     """Checkout users gain `rate` (0.0500 = 5 points) of conversion at the overall AOV."""
     df = baseline.crossJoin(scenario_params_row(params, CHECKOUT_CONVERSION))
     u = Frac.of(F.col("checkout_users")) * Frac.of(F.col("_rate"), 4)
-    return _result(df, u, u * Frac.of(F.col("aov"), 2))
+    return _result(df, u, u * Frac.of(F.col("aov"), 2), "aov")
 
 
 def what_if_payment_recovery(baseline: DataFrame, params: DataFrame) -> DataFrame:
@@ -90,9 +94,9 @@ def what_if_segment_conversion(baseline: DataFrame, device_funnel: DataFrame,
     p = scenario_params_row(params, SEGMENT_CONVERSION).withColumn(
         "_segment", F.coalesce("_segment", F.lit(DEFAULT_DEVICE_SEGMENT)))
     seg = device_funnel.select(F.col("device_type").alias("_dev"), F.col("users_visit").alias("_uv"))
-    df = baseline.crossJoin(p).join(F.broadcast(seg), F.col("_segment") == F.col("_dev"), "left")
+    df = baseline.crossJoin(p).join(seg, F.col("_segment") == F.col("_dev"), "left")
     u = Frac.of(F.coalesce(F.col("_uv"), F.lit(0))) * Frac.of(F.col("_rate"), 4)
-    return _result(df, u, u * Frac.of(F.col("aov"), 2))
+    return _result(df, u, u * Frac.of(F.col("aov"), 2), "aov")
 
 
 def source_quality_inputs(source_revenue: DataFrame, params: DataFrame) -> DataFrame:
@@ -114,8 +118,8 @@ def source_quality_inputs(source_revenue: DataFrame, params: DataFrame) -> DataF
     s = scored.select(F.col("n").alias("_s"), F.col("q").alias("_qs"), F.col("users_visit").alias("_us"),
                       F.col("revenue_per_visitor").alias("_rpv"))
     t = scored.select(F.col("n").alias("_t"), F.col("q").alias("_qt"))
-    return (p.join(F.broadcast(s), F.col("weak_source") == F.col("_s"), "left")
-             .join(F.broadcast(t), F.col("target_source") == F.col("_t"), "left"))
+    return (p.join(s, F.col("weak_source") == F.col("_s"), "left")
+             .join(t, F.col("target_source") == F.col("_t"), "left"))
 
 
 def what_if_source_quality(baseline: DataFrame, source_revenue: DataFrame,
@@ -127,7 +131,7 @@ def what_if_source_quality(baseline: DataFrame, source_revenue: DataFrame,
     df = baseline.crossJoin(source_quality_inputs(source_revenue, params))
     u = Frac.of(F.col("_us"))
     lift = Frac.of(F.col("_qt"), 3) / Frac.of(F.col("_qs"), 3) - Frac.of(F.lit(1))
-    return _result(df, u, u * Frac.of(F.col("_rpv"), 2) * lift)
+    return _result(df, u, u * Frac.of(F.col("_rpv"), 2) * lift, "_rpv", "_qs", "_qt")
 
 
 def abandonment_inputs(abandonment: DataFrame, country_revenue: DataFrame,
@@ -156,9 +160,9 @@ def abandonment_inputs(abandonment: DataFrame, country_revenue: DataFrame,
     t = rated.select(F.col("n").alias("_t"), F.col("r").alias("_rt"))
     aov = country_revenue.filter(F.col("country").isNotNull()).select(
         F.col("country").alias("_ac"), F.col("aov").alias("_aov_c"))
-    return (p.join(F.broadcast(c), F.col("worst_country") == F.col("_c"), "left")
-             .join(F.broadcast(t), F.col("target_country") == F.col("_t"), "left")
-             .join(F.broadcast(aov), F.col("worst_country") == F.col("_ac"), "left"))
+    return (p.join(c, F.col("worst_country") == F.col("_c"), "left")
+             .join(t, F.col("target_country") == F.col("_t"), "left")
+             .join(aov, F.col("worst_country") == F.col("_ac"), "left"))
 
 
 def what_if_abandonment_gap(baseline: DataFrame, abandonment: DataFrame,
@@ -171,7 +175,7 @@ def what_if_abandonment_gap(baseline: DataFrame, abandonment: DataFrame,
     df = baseline.crossJoin(abandonment_inputs(abandonment, country_revenue, params))
     u = Frac.of(F.col("_cc")) * (Frac.of(F.col("_rc"), 4) - Frac.of(F.col("_rt"), 4))
     uplift = u * Frac.of(F.col("checkout_to_payment_rate"), 4) * Frac.of(F.col("_aov_c"), 2)
-    return _result(df, u, uplift)
+    return _result(df, u, uplift, "_aov_c")
 
 
 def what_if_simulation(*scenarios: DataFrame) -> DataFrame:
