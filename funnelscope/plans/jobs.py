@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import approx as A
 from funnelscope.operators import cleaning as C
+from funnelscope.operators import cohorts
 from funnelscope.operators import funnel as FN
 from funnelscope.operators import priority as P
 from funnelscope.operators import quality as Q
@@ -77,6 +78,11 @@ def clean_orders(spark, data_dir):
     return model(spark, data_dir).table("clean_orders")
 
 
+def cohort_retention_monthly(spark, data_dir):
+    m = model(spark, data_dir)
+    return cohorts.cohort_retention_monthly(m.table("clean_users"), m.table("clean_orders"))
+
+
 def users_profile(spark, data_dir):
     return Q.users_profile(model(spark, data_dir).table("clean_users"))
 
