@@ -40,7 +40,7 @@ def deep_model(spark: SparkSession, data_dir: str) -> ShopModel:
     starts from short table scans.
     """
     raw = load_shop_tables(spark, data_dir)
-    return ShopModel(raw, store=runs.default_store(spark, raw))
+    return ShopModel(raw, store=runs.default_store(spark, data_dir))
 
 
 # ---- cleaning -------------------------------------------------------------
@@ -298,19 +298,20 @@ def quick_wins(spark, data_dir):
 # ---- approximate counts ---------------------------------------------------
 
 def approx_funnel_stage_users(spark, data_dir):
-    return A.approx_funnel_stage_users(model(spark, data_dir).table("clean_events"))
+    m = model(spark, data_dir)
+    return A.approx_funnel_stage_users(m.raw.events, m.table("clean_users"))
 
 
 def approx_segment_visitors(spark, data_dir):
     m = model(spark, data_dir)
-    return A.approx_segment_visitors(m.table("clean_users"), m.table("clean_events"))
+    return A.approx_segment_visitors(m.table("clean_users"), m.raw.events)
 
 
 # ---- scripts that write tables --------------------------------------------
 
 def _script(spark, data_dir, script):
     raw = load_shop_tables(spark, data_dir)
-    return runs.run_script(raw, runs.default_store(spark, raw), script)
+    return runs.run_script(raw, runs.default_store(spark, data_dir), script)
 
 
 def cleaning_run(spark, data_dir):
@@ -338,19 +339,19 @@ def priority_run(spark, data_dir):
 
 
 def full_refresh_run(spark, data_dir):
-    raw = load_shop_tables(spark, data_dir)
-    return runs.full_refresh(raw, runs.default_store(spark, raw))
+    raw = load_shop_tables(spark, data_dir, every_file=True)
+    return runs.full_refresh(raw, runs.default_store(spark, data_dir))
 
 
 def ingest_raw_tables(spark, data_dir):
-    raw = load_shop_tables(spark, data_dir)
-    return runs.ingest_raw_tables(raw, runs.default_store(spark, raw))
+    raw = load_shop_tables(spark, data_dir, every_file=True)
+    return runs.ingest_raw_tables(raw, runs.default_store(spark, data_dir))
 
 
 def materialize_clean_events(spark, data_dir):
     raw = load_shop_tables(spark, data_dir)
     return runs.materialize_clean_events(ShopModel(raw).table("clean_events"),
-                                         runs.default_store(spark, raw))
+                                         runs.default_store(spark, data_dir))
 
 
 # ---- synthetic load-test data ---------------------------------------------
@@ -382,4 +383,4 @@ def synth_load_test_tables(spark, data_dir):
     """Write load-test users, events and orders sized like shop_users; rows per table."""
     raw = load_shop_tables(spark, data_dir)
     n = raw.users.count()
-    return runs.synth_load_test_tables(runs.default_store(spark, raw), n, SYNTH_SEED)
+    return runs.synth_load_test_tables(runs.default_store(spark, data_dir), n, SYNTH_SEED)

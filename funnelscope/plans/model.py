@@ -51,7 +51,9 @@ def _builders() -> dict[str, Callable[["ShopModel"], DataFrame]]:
             m.raw.events, m.raw.orders, t(m, "clean_users"), t(m, "clean_events"),
             t(m, "clean_orders"), t(m, "flagged_skipped_funnel")),
         # funnel
-        "funnel_stage_metrics": lambda m: FN.funnel_stage_metrics(t(m, "clean_events")),
+        "funnel_stage_metrics": lambda m: (
+            FN.funnel_stage_metrics(m.raw.events, users_clean=t(m, "clean_users"))
+            if m.store is None else FN.funnel_stage_metrics(t(m, "clean_events"))),
         "funnel_dropoff_revenue": lambda m: FN.funnel_dropoff_revenue(
             t(m, "funnel_stage_metrics"), t(m, "clean_orders")),
         "funnel_summary": lambda m: FN.funnel_summary(

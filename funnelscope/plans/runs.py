@@ -5,11 +5,14 @@ tables.  Tables of earlier scripts are read from the store when a complete
 copy exists and built otherwise.  `full_refresh` writes all 21 tables in
 order, skipping those already complete, so a run stopped at any point resumes
 after the last finished table; a table whose write was interrupted has no
-`_SUCCESS` marker and is replaced in full.
+complete version yet and is written again.
 """
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -19,7 +22,7 @@ from funnelscope.functions.keys import month_start
 from funnelscope.operators import synth as G
 from funnelscope.plans.model import RUN_TABLES, STORED_TABLES, ShopModel
 from funnelscope.sources import schemas
-from funnelscope.sources.io import ShopTables, table_row_counts
+from funnelscope.sources.io import ShopTables, table_path, table_row_counts
 from funnelscope.sources.store import TableStore, inputs_fingerprint, shared_root
 
 # Raw table name in storage -> name reported by ingestion.
@@ -42,15 +45,22 @@ def _result_order(name: str) -> list:
 STORE_TAG_CONF = "spark.funnelscope.storeTag"
 
 
-def default_store(spark: SparkSession, raw: ShopTables) -> TableStore:
-    """A store under the session's shared folder, keyed by the input files.
+def _code_fingerprint() -> str:
+    """A short hash of this package's source, so that changed code gets a new store."""
+    digest = hashlib.sha1()
+    for file in sorted(Path(__file__).parents[1].rglob("*.py")):
+        digest.update(file.read_bytes())
+    return digest.hexdigest()[:8]
+
+
+def default_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A store under the session's shared folder, keyed by code and input files.
 
-    The key is the library version, a fingerprint of the input files and the
-    optional `spark.funnelscope.storeTag` setting.
+    The key is the library version, hashes of its source and of the status of the
+    input files, and the optional `spark.funnelscope.storeTag` setting.
     """
-    frames = [f for f in (raw.users, raw.events, raw.orders, raw.scenario_params,
-                          raw.problem_judgements) if f is not None]
-    key = f"{__version__}-{inputs_fingerprint(spark, *frames)}"
+    inputs = inputs_fingerprint(spark, *[table_path(data_dir, name) for name in schemas.SHOP_TABLES])
+    key = f"{__version__}-{_code_fingerprint()}-{inputs}"
     tag = spark.conf.get(STORE_TAG_CONF, None)
     if tag:
         key = f"{key}-{tag}"
@@ -108,8 +118,10 @@ def materialize_clean_events(events_clean: DataFrame, store: TableStore,
     """Write clean events partitioned by event month; rows per partition.
 
     The table is replaced in full.  NULL timestamps form their own partition.
+    Rows are brought together by month first, in parts of a fair size, so that
+    a month has few files and a busy month is still written by many tasks.
     """
-    df = events_clean.withColumn("event_month", month_start("timestamp"))
+    df = events_clean.withColumn("event_month", month_start("timestamp")).hint("rebalance", "event_month")
     store.write(name, df, partition_by=["event_month"])
     back = read_partitioned_clean_events(store, events_clean.schema, name)
     return back.groupBy("event_month").agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,8 +1,10 @@
 """Where derived tables live, and how they are replaced and merged.
 
-Derived tables are Parquet directories under one root.  A table is complete
-once Spark's job commit has written its `_SUCCESS` marker, so a stopped run can
-tell finished tables from partial ones and a rerun replaces a table in full.
+A table is a folder of versions.  Every write makes a new version folder, which
+counts once Spark's job commit has written its `_SUCCESS` marker; readers take
+the newest complete one.  So a stopped write leaves the table as it was, and a
+job that reads a table is not disturbed when another one replaces it.  Old
+versions stay on disk until the owner of the folder removes them.
 
 The root comes from the session: the shared folder named by
 `spark.checkpoint.dir`, which every executor can reach.  Only a local-mode
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +29,27 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all version folders of a table, oldest first, complete or not."""
     p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if n.startswith("v"))
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of a table, or None."""
+    for name in reversed(_versions(spark, path)):
+        marker, fs = _hadoop_path(spark, f"{path}/{name}/_SUCCESS")
+        if fs.exists(marker):
+            return f"{path}/{name}"
+    return None
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """A folder for the next version of a table, not used by any other write."""
+    names = _versions(spark, path)
+    number = int(names[-1][1:].split("-")[0]) + 1 if names else 1
+    return f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,18 +72,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def inputs_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
-    """A short hash of the files behind the frames: names, sizes and change times.
+def inputs_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short hash of the files under the paths: names, sizes and change times.
 
     The file statuses are read by Spark's binary-file source with the content
     column left out, so no file is opened; each file's status is hashed on the
     executors and the hashes are summed, which does not depend on the order of
     the files.  Only one row comes back to the driver.
     """
-    files = sorted({f for df in frames for f in df.inputFiles()})
-    if not files:
-        return hashlib.sha1(b"no input files").hexdigest()[:16]
-    status = spark.read.format("binaryFile").load(files)
+    status = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     row = status.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
@@ -78,32 +96,31 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder that holds the current rows of table `name`."""
+        found = latest_version(self.spark, f"{self.root}/{name}")
+        if found is None:
+            raise FileNotFoundError(f"no complete table {name} under {self.root}")
+        return found
 
     def is_complete(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return latest_version(self.spark, f"{self.root}/{name}") is not None
 
-    def write(self, name: str, df: DataFrame, partition_by=None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by=()) -> DataFrame:
         """Replace table `name` with df and return the stored copy."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        target = new_version(self.spark, f"{self.root}/{name}")
+        df.write.partitionBy(*partition_by).parquet(target)
+        return self.spark.read.parquet(target)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write_once(self, name: str, build, partition_by=None) -> DataFrame:
+    def write_once(self, name: str, build, partition_by=()) -> DataFrame:
         """Write the table built by `build()` unless a complete copy exists."""
         if not self.is_complete(name):
             return self.write(name, build(), partition_by)
         return self.read(name)
 
 
-BUCKET = "_bucket"
-
-
 def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the first by `order` ascending, NULLs last.
 
@@ -116,30 +133,32 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def merge_first_per_key(spark: SparkSession, path: str, incoming: DataFrame,
-                        keys: list[str], order: list[str], buckets: int = 64) -> list[int]:
+                        keys: list[str], order: list[str]) -> None:
     """Merge rows into a stored table that keeps the first row per key.
 
-    The table is partitioned by a hash bucket of the key.  Only the buckets the
-    new rows touch are read, merged and rewritten (dynamic partition
-    overwrite), so a merge costs the size of the touched buckets, not of the
-    table.  Keeping the first row per key is idempotent, so replaying a batch
-    after a failure changes nothing.  Returns the buckets rewritten.
+    The batch's own winners are added as new files; no stored row is read,
+    moved or deleted, so the cost follows the batch.  `read_first_per_key` picks
+    the winner among all additions.  A batch that stopped halfway or is merged
+    again only repeats rows, which changes no winner.  One job at a time may
+    merge into or compact a table.
+    """
+    target = latest_version(spark, path) or new_version(spark, path)
+    keep_first(incoming, keys, order).write.mode("append").parquet(target)
+
+
+def read_first_per_key(spark: SparkSession, path: str, keys: list[str],
+                       order: list[str]) -> DataFrame:
+    """The merged table: the first row per key among all additions."""
+    found = latest_version(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"nothing has been merged into {path}")
+    return keep_first(spark.read.parquet(found), keys, order)
+
+
+def compact_first_per_key(spark: SparkSession, path: str, keys: list[str],
+                          order: list[str]) -> None:
+    """Rewrite the merged table as a new version that holds only the winning rows.
+
+    Until the new version is complete, readers and later merges use the old one.
     """
-    incoming = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    incoming = keep_first(incoming, keys, order)
-    # The touched buckets are at most `buckets` small integers.
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    merged = incoming
-    # Dynamic overwrites commit whole bucket folders and leave no _SUCCESS
-    # marker at the root, so the folder itself marks an existing table.
-    if path_exists(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
-        merged = keep_first(stored.unionByName(incoming), keys, order)
-    shared_root(spark)
-    # Materialise the merge before its source buckets are overwritten.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return touched
+    read_first_per_key(spark, path, keys, order).write.parquet(new_version(spark, path))

@@ -5,13 +5,14 @@ hold any rows, in any order, late or repeated.  Nothing is dropped for
 lateness, because the cleaning rules keep the first row per key by a fixed
 ordering, not by arrival.
 
-* `clean_event_feed` and `clean_order_feed` merge each micro-batch into a
-  bucketed sink table (`incremental.merge_*`), so a late row with a smaller
-  event_id or an earlier order time replaces the stored row in place.  The sink
-  itself is the state; merging is idempotent, so a micro-batch replayed after a
-  restart from the checkpoint changes nothing.
-* The order feed can also keep per-bucket monthly partial sums, rebuilt for the
-  buckets each micro-batch touched; monthly totals are a small sum over them.
+* `clean_event_feed` and `clean_order_feed` add each micro-batch to a sink table
+  (`incremental.merge_*`) whose reader picks the winner per key, so a late row
+  with a smaller event_id or an earlier order time takes the place of the
+  earlier one.  The sink itself is the state; merging is idempotent, so a
+  micro-batch replayed after a restart from the checkpoint changes nothing.
+  Every `compact_every` batches the sink is rewritten without the losers.
+* `monthly_revenue` sums the order sink per month, so a replaced order moves its
+  amount with it.
 * `funnel_stage_feed` keeps exact distinct users per stage with Spark's state
   store: (stage, user) pairs are deduplicated in state, then counted.  The
   state holds at most one entry per user and stage.
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from funnelscope import config
 from funnelscope.functions.keys import month_start
 from funnelscope.operators import incremental as inc
-from funnelscope.sources.store import BUCKET
+from funnelscope.sources.store import latest_version, new_version
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType,
@@ -50,51 +51,40 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, available_now: bool,
 
 def clean_event_feed(spark: SparkSession, events: DataFrame, users_clean: DataFrame,
                      sink: str, checkpoint: str, available_now: bool = True,
-                     buckets: int = 64) -> StreamingQuery:
+                     compact_every: int = 100) -> StreamingQuery:
     """Keep `sink` equal to deduplicated events of known users (no flags)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        inc.merge_events(spark, sink, batch, users_clean, buckets)
+        inc.merge_events(spark, sink, batch, users_clean)
+        if (batch_id + 1) % compact_every == 0:
+            inc.compact(spark, sink, inc.EVENTS)
 
     return _start(events, merge, checkpoint, available_now)
 
 
 def clean_order_feed(spark: SparkSession, orders: DataFrame, users_clean: DataFrame,
-                     sink: str, checkpoint: str, monthly: str | None = None,
-                     available_now: bool = True, buckets: int = 64) -> StreamingQuery:
-    """Keep `sink` equal to clean orders, and optionally monthly partial sums."""
+                     sink: str, checkpoint: str, available_now: bool = True,
+                     compact_every: int = 100) -> StreamingQuery:
+    """Keep `sink` equal to clean orders."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = inc.merge_orders(spark, sink, batch, users_clean, buckets)
-        if monthly and touched:
-            part = spark.read.parquet(sink).filter(F.col(BUCKET).isin(touched))
-            partials = monthly_partials(part)
-            (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(monthly))
+        inc.merge_orders(spark, sink, batch, users_clean)
+        if (batch_id + 1) % compact_every == 0:
+            inc.compact(spark, sink, inc.ORDERS)
 
     return _start(orders, merge, checkpoint, available_now)
 
 
-def monthly_partials(orders_clean: DataFrame) -> DataFrame:
-    """Per bucket and month: order counts and successful and failed sums."""
-    ok = F.col("payment_status") == config.SUCCESS
-    failed = F.col("payment_status") == config.FAILED
-    return orders_clean.groupBy(BUCKET, month_start("order_timestamp").alias("month")).agg(
+def monthly_revenue(orders_clean: DataFrame) -> DataFrame:
+    """Order counts and successful and failed sums: one row per month (NULL month last)."""
+    def total(status):
+        amount = F.when(F.col("payment_status") == status, F.col("order_amount")).otherwise(F.lit(0))
+        return F.sum(amount).cast("decimal(20,2)")
+
+    return orders_clean.groupBy(month_start("order_timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.count(F.when(ok, F.lit(1))).alias("successful_orders"),
-        F.count(F.when(failed, F.lit(1))).alias("failed_orders"),
-        F.sum(F.when(ok, F.col("order_amount")).otherwise(F.lit(0))).alias("monthly_revenue"),
-        F.sum(F.when(failed, F.col("order_amount")).otherwise(F.lit(0))).alias("monthly_failed_revenue"),
-    )
-
-
-def read_monthly_revenue(spark: SparkSession, monthly: str) -> DataFrame:
-    """Monthly totals from the partial sums: one row per month (NULL month last)."""
-    p = spark.read.parquet(monthly)
-    return p.groupBy("month").agg(
-        F.sum("total_orders").cast("long").alias("total_orders"),
-        F.sum("successful_orders").cast("long").alias("successful_orders"),
-        F.sum("failed_orders").cast("long").alias("failed_orders"),
-        F.sum("monthly_revenue").cast("decimal(20,2)").alias("monthly_revenue"),
-        F.sum("monthly_failed_revenue").cast("decimal(20,2)").alias("monthly_failed_revenue"),
+        F.count_if(F.col("payment_status") == config.SUCCESS).alias("successful_orders"),
+        F.count_if(F.col("payment_status") == config.FAILED).alias("failed_orders"),
+        total(config.SUCCESS).alias("monthly_revenue"),
+        total(config.FAILED).alias("monthly_failed_revenue"),
     ).orderBy(F.asc_nulls_last("month"))
 
 
@@ -109,10 +99,11 @@ def funnel_stage_feed(spark: SparkSession, events: DataFrame, users_clean: DataF
     counts = pairs.groupBy("stage").agg(F.count(F.lit(1)).alias("users_at_stage"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.parquet(new_version(spark, sink))
 
     return _start(counts, write, checkpoint, available_now, output_mode="complete")
 
 
 def read_stage_users(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("stage", F.col("users_at_stage").cast("long"))
+    return spark.read.parquet(latest_version(spark, sink)).select(
+        "stage", F.col("users_at_stage").cast("long"))

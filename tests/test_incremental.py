@@ -4,6 +4,7 @@ import tempfile
 from datetime import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.operators import cleaning as C
@@ -25,8 +26,8 @@ def test_user_upserts_in_any_order(spark, odd_dir):
         path = tempfile.mkdtemp(prefix="upsert-") + "/t"
         batches = _split(users, 3, seed)
         for b in (batches if seed == 1 else batches[::-1]):
-            inc.upsert_users(spark, path, b, buckets=8)
-        inc.upsert_users(spark, path, batches[0], buckets=8)   # re-merge changes nothing
+            inc.upsert_users(spark, path, b)
+        inc.upsert_users(spark, path, batches[0])   # re-merge changes nothing
         assert sorted(inc.read_clean_users(spark, path).collect()) == expected
 
 
@@ -35,11 +36,31 @@ def test_order_merges_equal_batch_cleaning(spark, odd_dir):
     cu = C.clean_users(t.users)
     path = tempfile.mkdtemp(prefix="orders-") + "/t"
     for b in _split(t.orders, 4, 5):
-        inc.merge_orders(spark, path, b, cu, buckets=8)
+        inc.merge_orders(spark, path, b, cu)
     got = sorted(inc.read_clean_orders(spark, path).collect())
     assert got == sorted(C.clean_orders(t.orders, cu).collect())
 
 
+def test_a_merge_stopped_midway_loses_nothing(spark, odd_dir):
+    users = load_shop_tables(spark, odd_dir, with_params=False).users
+    path = tempfile.mkdtemp(prefix="stopped-") + "/t"
+    first, second = _split(users, 2, 3)
+    inc.upsert_users(spark, path, first)
+    before = sorted(inc.read_clean_users(spark, path).collect())
+    fail = F.when(F.monotonically_increasing_id() >= 0, F.raise_error(F.lit("stopped"))).cast("string")
+    with pytest.raises(Exception, match="stopped"):
+        inc.upsert_users(spark, path, second.withColumn("country", fail))
+    assert sorted(inc.read_clean_users(spark, path).collect()) == before
+    # A commit that stopped halfway shows a part of the batch; merging it again completes it.
+    inc.upsert_users(spark, path, second.limit(5))
+    inc.upsert_users(spark, path, second)
+    expected = sorted(C.clean_users(users).collect())
+    assert sorted(inc.read_clean_users(spark, path).collect()) == expected
+    inc.compact(spark, path, inc.USERS)
+    inc.upsert_users(spark, path, first)
+    assert sorted(inc.read_clean_users(spark, path).collect()) == expected
+
+
 def test_late_smaller_event_id_replaces_stored_row(spark):
     # Made-up feed: the winning copy of an event arrives in a later file.
     users = C.clean_users(spark.createDataFrame([("u1", dt(2024, 1, 1), "UK", "mobile", "google")],
@@ -66,10 +87,10 @@ def test_order_feed_and_monthly_totals(spark, sf_small):
     t.orders.repartition(3).write.parquet(f"{root}/feed")
     stream = feeds.read_feed(spark, f"{root}/feed", schemas.ORDERS, max_files_per_trigger=1)
     feeds.clean_order_feed(spark, stream, cu, f"{root}/sink", f"{root}/ck",
-                           monthly=f"{root}/monthly", buckets=8).awaitTermination()
+                           compact_every=2).awaitTermination()
     co = C.clean_orders(t.orders, cu)
     assert sorted(inc.read_clean_orders(spark, f"{root}/sink").collect()) == sorted(co.collect())
-    monthly = {r.month: r for r in feeds.read_monthly_revenue(spark, f"{root}/monthly").collect()}
+    monthly = {r.month: r for r in feeds.monthly_revenue(inc.read_clean_orders(spark, f"{root}/sink")).collect()}
     ok = co.filter("payment_status = 'success'").agg(F.sum("order_amount")).collect()[0][0]
     assert sum(r.monthly_revenue for r in monthly.values()) == ok
     assert sum(r.total_orders for r in monthly.values()) == co.count()

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from funnelscope.sources.io import SchemaMismatch, read_table
+from funnelscope.sources.io import SchemaMismatch, check_every_file, read_table
 from funnelscope.sources.schemas import USERS
 
 
@@ -37,3 +37,16 @@ def test_wrong_type_or_missing_column_fails(spark):
     _users(spark).drop("country").write.parquet(missing)
     with pytest.raises(SchemaMismatch, match="missing column country"):
         read_table(spark, missing, USERS, "shop_users")
+
+
+def test_one_bad_file_among_good_ones_fails(spark):
+    root = tempfile.mkdtemp(prefix="funnelscope-sources-")
+    good = _users(spark).repartition(1)
+    for name, other in (("lacks", good.drop("country")),
+                        ("differs", good.withColumn("country", F.lit(7)))):
+        path = os.path.join(root, name)
+        good.write.parquet(path)
+        check_every_file(spark, path, USERS, "shop_users")
+        other.write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch, match="country"):
+            check_every_file(spark, path, USERS, "shop_users")

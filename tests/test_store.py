@@ -1,9 +1,9 @@
-"""The input fingerprint that keys stored tables follows the input files."""
+"""Stored tables: keyed by their input files, replaced without disturbing readers."""
 
 import os
 import tempfile
 
-from funnelscope.sources.store import inputs_fingerprint
+from funnelscope.sources.store import TableStore, inputs_fingerprint, new_version
 
 
 def test_fingerprint_is_stable_and_follows_the_files(spark):
@@ -11,13 +11,11 @@ def test_fingerprint_is_stable_and_follows_the_files(spark):
     a, b = os.path.join(root, "a"), os.path.join(root, "b")
     spark.range(100).write.parquet(a)
     spark.range(50).write.parquet(b)
-    fa = spark.read.parquet(a)
-    fb = spark.read.parquet(b)
-    one = inputs_fingerprint(spark, fa, fb)
-    assert one == inputs_fingerprint(spark, fb, fa)
-    assert one != inputs_fingerprint(spark, fa)
+    one = inputs_fingerprint(spark, a, b)
+    assert one == inputs_fingerprint(spark, b, a)
+    assert one != inputs_fingerprint(spark, a)
     spark.range(101).write.mode("overwrite").parquet(a)
-    assert one != inputs_fingerprint(spark, spark.read.parquet(a), fb)
+    assert one != inputs_fingerprint(spark, a, b)
 
 
 def test_fingerprint_reads_no_file_content(spark, sf_small):
@@ -26,3 +24,15 @@ def test_fingerprint_reads_no_file_content(spark, sf_small):
         "path", "length", "modificationTime")
     plan = status._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan
+
+
+def test_readers_survive_a_rewrite_and_a_stopped_one(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="funnelscope-store-"))
+    before = store.write("t", spark.range(3))
+    store.write("t", spark.range(5))
+    assert before.count() == 3 and store.read("t").count() == 5
+    # A write that stopped before its commit leaves a folder without a marker.
+    stopped = new_version(spark, f"{store.root}/t")
+    os.makedirs(stopped)
+    assert store.read("t").count() == 5
+    assert store.write("t", spark.range(7)).count() == store.read("t").count() == 7
