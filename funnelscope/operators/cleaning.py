@@ -90,7 +90,11 @@ def previous_timestamp(df: DataFrame, user: str = "user_id", ts: str = "timestam
     within = Window.partitionBy(user, sl).orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
     df = (df.withColumn("_prev_in_slice", F.lag(ts).over(within))
             .withColumn("_first_in_slice", F.row_number().over(within) == 1))
-    slices = df.groupBy(user, sl).agg(F.max(ts).alias("_slice_last"))
+    # The summary takes whole rows: it then needs the same columns as the rows
+    # themselves, and Spark reads and shuffles them once for both.
+    last = F.max(F.struct(ts, *[c for c in df.columns if c not in (user, sl, ts)
+                                and not c.startswith("_")]))
+    slices = df.groupBy(user, sl).agg(last[ts].alias("_slice_last"))
     by_user = Window.partitionBy(user).orderBy(sl)
     slices = slices.select(user, sl, F.lag("_slice_last").over(by_user).alias("_prev_slice_last"))
     df = df.join(slices, on=[user, sl], how="left")
@@ -110,22 +114,21 @@ def clean_events(events: DataFrame, users_clean: DataFrame,
     `max_gap_seconds`, fractions of a second counting; a first event or a NULL
     timestamp on either side gives false.
 
-    The rows are hash-partitioned once by (user_id, wall-clock slice): the
-    deduplication key holds the slice (a function of the timestamp, so the
+    Events of unknown users go first.  The rest are hash-partitioned once by
+    (user_id, wall-clock slice): the deduplication key holds the slice (a function of the timestamp, so the
     result is the same) and the previous-row window is keyed by it, so both
     run on that one partitioning instead of shuffling the events twice.
     """
-    sliced = (events.select(*EVENT_COLUMNS)
+    sliced = (drop_orphans(events.select(*EVENT_COLUMNS), users_clean)
               .withColumn("_slice", slice_key("timestamp", config.USER_SLICE_HOURS))
               .repartition("user_id", "_slice"))
     ev = previous_timestamp(_first_events(sliced, ["_slice"]))
     gap = F.expr(f"INTERVAL {int(max_gap_seconds)} SECONDS")
-    ev = ev.select(
+    return ev.select(
         *EVENT_COLUMNS,
         F.coalesce(F.col("timestamp") < F.col("_prev_ts"), F.lit(False)).alias("is_out_of_order"),
         F.coalesce(F.col("timestamp") > F.col("_prev_ts") + gap, F.lit(False)).alias("is_delayed"),
     )
-    return drop_orphans(ev, users_clean)
 
 
 def user_paths(events_clean: DataFrame, slice_hours: int = config.USER_SLICE_HOURS) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from funnelscope import config
 from funnelscope.functions.exact import mean, pct, ratio
+from funnelscope.operators.cleaning import drop_orphans
+
 
 def _all_stages():
     return Window.orderBy("stage_order").rowsBetween(Window.unboundedPreceding,
@@ -25,21 +27,29 @@ def stages_frame(spark: SparkSession, stages=config.FUNNEL_STAGES) -> DataFrame:
         [(i + 1, s) for i, s in enumerate(stages)], "stage_order int, stage string")
 
 
-def stage_users(events_clean: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
+def stage_users(events: DataFrame, stages=config.FUNNEL_STAGES,
+                users_clean: DataFrame | None = None) -> DataFrame:
     """(stage, users_at_stage): distinct users with an event of each stage name.
 
-    Distinct (stage, user) pairs are found first, shuffled on both columns, so a
-    very active user does not concentrate in one task.
+    Repeated events cannot change the result, so raw events do as well as clean
+    ones when `users_clean` names the known users.  Distinct (stage, user) pairs
+    are found first, so a very active user sends a few rows from each task.
     """
-    pairs = (events_clean.filter(F.col("event_name").isin(list(stages)))
+    pairs = (events.filter(F.col("event_name").isin(list(stages)))
              .select(F.col("event_name").alias("stage"), "user_id").distinct())
+    if users_clean is not None:
+        pairs = drop_orphans(pairs, users_clean)
     return pairs.groupBy("stage").agg(F.count(F.lit(1)).alias("users_at_stage"))
 
 
-def funnel_stage_metrics(events_clean: DataFrame, stages=config.FUNNEL_STAGES) -> DataFrame:
-    """Per reached stage: users, previous stage's users, drops and three rates."""
-    spark = events_clean.sparkSession
-    counts = stage_users(events_clean, stages).join(
+def funnel_stage_metrics(events: DataFrame, stages=config.FUNNEL_STAGES,
+                         users_clean: DataFrame | None = None) -> DataFrame:
+    """Per reached stage: users, previous stage's users, drops and three rates.
+
+    `events` and `users_clean` are as in `stage_users`.
+    """
+    spark = events.sparkSession
+    counts = stage_users(events, stages, users_clean).join(
         F.broadcast(stages_frame(spark, stages)), "stage")
     w = Window.orderBy("stage_order")
     m = (counts.withColumn("prev_stage_users", F.lag("users_at_stage").over(w))

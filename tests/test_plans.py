@@ -37,3 +37,13 @@ def test_clean_events_dedupe_shares_the_window_partitioning(spark, sf_small):
     # exchange is keyed by the event name.
     assert not [e for e in exchanges if "event_name" in e]
     assert any("_slice" in e for e in exchanges)
+
+
+def test_clean_events_reads_events_once(spark, sf_small):
+    events = ShopModel(load_shop_tables(spark, sf_small)).table("clean_events")
+    events.collect()
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("== Initial Plan ==")[0]
+    # Reading event_id takes the event log; a reused exchange reads no files.
+    assert len([line for line in plan.splitlines() if "FileScan parquet [event_id" in line]) == 1
+    assert "ReusedExchange" in plan
