@@ -12,6 +12,8 @@ UNKNOWN_PRODUCT = "UNKNOWN_PRODUCT"
 
 # An event more than this many seconds after the user's previous one is delayed.
 MAX_EVENT_GAP_SECONDS = 604_800
+# An event more than this many seconds after the user's previous one starts a new session.
+SESSION_GAP_SECONDS = 7_200
 # Orders above this amount are flagged as anomalous (the amount itself is not).
 ANOMALY_THRESHOLD = Decimal("5000.00")
 

@@ -15,6 +15,7 @@ from funnelscope.operators import approx as A
 from funnelscope.operators import cleaning as C
 from funnelscope.operators import cohorts
 from funnelscope.operators import funnel as FN
+from funnelscope.operators import journeys, payments
 from funnelscope.operators import priority as P
 from funnelscope.operators import quality as Q
 from funnelscope.operators import revenue as R
@@ -307,6 +308,39 @@ def approx_segment_visitors(spark, data_dir):
     return A.approx_segment_visitors(m.table("clean_users"), m.raw.events)
 
 
+# ---- journeys and payments -------------------------------------------------
+
+def _known_events(m: ShopModel) -> DataFrame:
+    """Clean events without the flags, which these reports don't need."""
+    return C.dedupe_events(C.drop_orphans(m.raw.events, m.table("clean_users")))
+
+
+def user_sessions(spark, data_dir):
+    return journeys.user_sessions(_known_events(model(spark, data_dir)))
+
+
+def funnel_time_to_convert(spark, data_dir):
+    return journeys.funnel_time_to_convert(_known_events(model(spark, data_dir)))
+
+
+def abandoned_cart_items(spark, data_dir):
+    return journeys.abandoned_cart_items(_known_events(model(spark, data_dir)))
+
+
+def product_view_to_cart(spark, data_dir):
+    return journeys.product_view_to_cart(_known_events(model(spark, data_dir)))
+
+
+def failed_payment_recovery(spark, data_dir):
+    m = model(spark, data_dir)
+    return payments.failed_payment_recovery(m.raw.orders, m.table("clean_orders"))
+
+
+def payment_order_reconciliation(spark, data_dir):
+    m = model(spark, data_dir)
+    return payments.payment_order_reconciliation(_known_events(m), m.table("clean_orders"))
+
+
 # ---- scripts that write tables --------------------------------------------
 
 def _script(spark, data_dir, script):
