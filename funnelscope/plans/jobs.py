@@ -382,6 +382,11 @@ def ingest_raw_tables(spark, data_dir):
     return runs.ingest_raw_tables(raw, runs.default_store(spark, data_dir))
 
 
+def rejected_rows_run(spark, data_dir):
+    m = model(spark, data_dir)
+    return runs.rejected_rows(m.raw, m.table("clean_users"), runs.default_store(spark, data_dir))
+
+
 def materialize_clean_events(spark, data_dir):
     raw = load_shop_tables(spark, data_dir)
     return runs.materialize_clean_events(ShopModel(raw).table("clean_events"),

@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from funnelscope import __version__
 from funnelscope.functions.keys import month_start
+from funnelscope.operators import rejected as rej
 from funnelscope.operators import synth as G
 from funnelscope.plans.model import RUN_TABLES, STORED_TABLES, ShopModel
 from funnelscope.sources import schemas
@@ -113,6 +114,18 @@ def full_refresh(raw: ShopTables, store: TableStore) -> DataFrame:
     return table_row_counts(**{name: store.read(name) for name in STORED_TABLES})
 
 
+def rejected_rows(raw: ShopTables, users_clean: DataFrame, store: TableStore) -> DataFrame:
+    """Write the raw rows that cleaning leaves out, one table per source; rows per raw id."""
+    written = [
+        rej.rejected_counts(name, store.write(f"rejected/{name}", rows), row_id)
+        for name, row_id, rows in (
+            ("users", "user_id", rej.rejected_users(raw.users)),
+            ("events", "event_id", rej.rejected_events(raw.events, users_clean)),
+            ("orders", "order_id", rej.rejected_orders(raw.orders, users_clean)))
+    ]
+    return written[0].union(written[1]).union(written[2])
+
+
 def materialize_clean_events(events_clean: DataFrame, store: TableStore,
                              name: str = "clean_events_by_month") -> DataFrame:
     """Write clean events partitioned by event month; rows per partition.
