@@ -387,6 +387,10 @@ def rejected_rows_run(spark, data_dir):
     return runs.rejected_rows(m.raw, m.table("clean_users"), runs.default_store(spark, data_dir))
 
 
+def root_cause_run(spark, data_dir):
+    return runs.root_causes(deep_model(spark, data_dir), runs.default_store(spark, data_dir))
+
+
 def materialize_clean_events(spark, data_dir):
     raw = load_shop_tables(spark, data_dir)
     return runs.materialize_clean_events(ShopModel(raw).table("clean_events"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from funnelscope import __version__
 from funnelscope.functions.keys import month_start
 from funnelscope.operators import rejected as rej
+from funnelscope.operators import root_causes as rc
 from funnelscope.operators import synth as G
 from funnelscope.plans.model import RUN_TABLES, STORED_TABLES, ShopModel
 from funnelscope.sources import schemas
@@ -126,6 +127,19 @@ def rejected_rows(raw: ShopTables, users_clean: DataFrame, store: TableStore) ->
     return written[0].union(written[1]).union(written[2])
 
 
+def root_causes(model: ShopModel, store: TableStore) -> DataFrame:
+    """Write one table per cause and a summary of them all, and return the summary."""
+    causes = {
+        "checkout_abandonment": rc.checkout_abandonment(model.table("checkout_abandonment_by_country")),
+        "payment_failure": rc.payment_failure(model.table("payment_failure_by_device_source")),
+        "no_product_view": rc.no_product_view(model.table("segment_user_funnel"), model.raw.events),
+    }
+    first, *others = [store.write(f"root_causes/{name}", df) for name, df in causes.items()]
+    for other in others:
+        first = first.union(other)
+    return store.write("root_causes/summary", first)
+
+
 def materialize_clean_events(events_clean: DataFrame, store: TableStore,
                              name: str = "clean_events_by_month") -> DataFrame:
     """Write clean events partitioned by event month; rows per partition.
