@@ -1,16 +1,18 @@
 """Licence statements in documents, by conditional compression.
 
-A block of text that restates a licence adds little information to the
-licence's own wording.  Each candidate block is compressed twice: alone, and
-with a licence statement as raw dictionary.  The statements are ranked by how
-much smaller they make the block, and the best ones are confirmed by the words
-in which block and statement differ.
+Word pairs of the usual wordings lead to the places where a text may restate
+one.  A window of about the wording's length around each place, across line
+ends, is confirmed by the words in which it differs.  A passage that restates a
+licence also adds little information to the licence's own wording, so it is
+compressed twice: alone, and with the wording as raw dictionary.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -41,90 +43,141 @@ STATEMENTS = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright "
                 "and related or neighboring rights to this work."),
 ]
-CUES = [b"licens", b"licenc", b"copyright", b"permission is hereby"]
-#: A statement may be wrapped over this many lines.
-MOST_LINES = 4
-#: Statements looked at word by word, and the share of their words that may differ.
-RANKED, DIFFERENT = 3, 0.2
+#: The share of a statement's words that may differ.
+DIFFERENT = 0.2
 LEAST_REDUCTION = 0.2
+#: Words that tell one licence from another, besides versions.  They may not differ.
+TELLING = set("""advertising affero apache attribution bsd cc cc0 commons creative general gnu isc lesser library mit
+    mozilla nc nd noderivatives noderivs noncommercial sa sharealike""".split())
 
-_WORD = re.compile(r"\w+(?:\.\w+)*")
+_WORD = re.compile(r"\bv(?:ersion)?\W{0,9}\d+(?:\.\d+)*|\b\d[\s-]clause\b|\w+(?:\.\w+)*", re.I)
+_VERSION = re.compile(r"(?:v(?:ersion)?\W*(\d+(?:\.\d+)*)|(\d+\.\d+))")
+_PLAIN = re.compile(r"\w+")
+_MARKS = re.compile(r"[^\w\s]*")
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text)
+@lru_cache(maxsize=1 << 16)
+def _key(word: str) -> str:
+    """The word as compared: "Version 2.0", "v2" and "2.0" are the same."""
+    word = word.lower()
+    if version := _VERSION.fullmatch(word):
+        return "v" + (version[1] or version[2]).removesuffix(".0")
+    return re.sub(r"\s", "-", word)
 
 
-#: Words that tell one licence from another: names and versions.  They may not differ.
-TELLING = {w.lower() for _, s in STATEMENTS for i, w in enumerate(_words(s))
-           if i and (w[0].isupper() or w[0].isdigit())} - {"license"}
+def _tells(key: str) -> bool:
+    return key in TELLING or key.endswith("-clause") or key[0] == "v" and key[1:2].isdigit()
+
+
+@dataclass(frozen=True, eq=False)
+class _Wording:
+    license: str
+    words: list[str]
+    keys: list[str]
+    counts: Counter
+    #: So many words may differ.
+    most: int
+    compressor: zstandard.ZstdCompressor
 
 
 @lru_cache(maxsize=1)
-def _compressors() -> list[tuple[str, str, zstandard.ZstdCompressor]]:
-    return [(name, statement, zstandard.ZstdCompressor(
-        level=19, dict_data=zstandard.ZstdCompressionDict(
-            statement.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-        for name, statement in STATEMENTS]
-
-
-def differences(statement: str, block: str) -> list[str]:
-    """Words that a block lacks (-) or adds (+) within its restatement of a statement."""
-    want, have = _words(statement), _words(block)
-    steps = difflib.SequenceMatcher(None, [w.lower() for w in want], [w.lower() for w in have],
-                                    autojunk=False).get_opcodes()
-    out = []
-    for i, (kind, a, b, c, d) in enumerate(steps):
-        if kind != "equal":
-            out += ["-" + w for w in want[a:b]]
-            if 0 < i < len(steps) - 1:  # words before and after the statement are other text
-                out += ["+" + w for w in have[c:d]]
-    return out
-
-
-def match(block: str) -> tuple[str, float, list[str]] | None:
-    """(licence, size reduction, wording differences) of the statement a block restates."""
-    data = block.encode("utf-8", "replace")
-    alone = len(zstandard.ZstdCompressor(level=19).compress(data))
-    ranked = sorted(((1 - len(c.compress(data)) / alone, name, s) for name, s, c in _compressors()),
-                    key=lambda x: (-x[0], x[1], x[2]))
-    confirmed = []
-    for reduction, name, statement in ranked[:RANKED]:
-        if reduction >= LEAST_REDUCTION:
-            differ = differences(statement, block)
-            if len(differ) <= DIFFERENT * len(_words(statement)) \
-                    and not any(w[1:].lower() in TELLING for w in differ):
-                confirmed.append((len(differ), -reduction, name, differ))
-    if not confirmed:
+def _cues() -> dict[tuple[str, str], list[tuple[_Wording, int]]]:
+    """Word pairs that lead to a wording, with their places in it.
+
+    A differing word breaks two pairs at most, so one of any 2 * most + 1 pairs is
+    whole in every restatement.  Those with the longest words are the rarest.
+    Versions are left out, so that the pairs show in plainly split text.
+    """
+    out = defaultdict(list)
+    for name, statement in STATEMENTS:
+        words = _WORD.findall(statement)
+        keys = [_key(w) for w in words]
+        most = int(DIFFERENT * len(words))
+        wording = _Wording(name, words, keys, Counter(keys), most, zstandard.ZstdCompressor(
+            level=19, dict_data=zstandard.ZstdCompressionDict(
+                statement.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+        pairs = [(i, pair) for i, pair in enumerate(zip(keys, keys[1:]))
+                 if all(k.isalnum() and not (k[0] == "v" and _tells(k)) for k in pair)]
+        for at, pair in sorted(pairs, key=lambda x: -len("".join(x[1])))[:2 * most + 1]:
+            out[pair].append((wording, at))
+    return dict(out)
+
+
+def _restated(wording: _Wording, words: list[str], keys: list[str]) -> tuple[int, int, list[str]] | None:
+    """(first word, end, differences) of the wording within a window of words."""
+    if sum((wording.counts - Counter(keys)).values()) > wording.most:
+        return None
+    blocks = difflib.SequenceMatcher(None, wording.keys, keys, autojunk=False).get_matching_blocks()[:-1]
+    # Single words before and after the statement may match by chance.
+    while len(blocks) > 1 and blocks[0].size < blocks[1].b - blocks[0].b - blocks[0].size:
+        del blocks[0]
+    while len(blocks) > 1 and blocks[-1].size < blocks[-1].b - blocks[-2].b - blocks[-2].size:
+        del blocks[-1]
+    start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
+    differ, a, b = [], 0, start
+    for next_a, next_b, size in [*blocks, (len(wording.keys), end, 0)]:
+        differ += ["-" + w for w in wording.words[a:next_a]] + ["+" + w for w in words[b:next_b]]
+        a, b = next_a + size, next_b + size
+    if len(differ) > wording.most or any(_tells(_key(w[1:])) for w in differ):
         return None
-    _, reduction, name, differ = min(confirmed)
-    return name, -reduction, differ
+    return start, end, differ
+
+
+def _windows(places: set[int], wording: _Wording) -> list[tuple[int, int]]:
+    """Where to look for a wording that may start about these places; near ones share a window."""
+    out, first, last = [], None, None
+    for place in sorted(places):
+        if first is None or place - first > wording.most:
+            out += [] if first is None else [(first, last)]
+            first = place
+        last = place
+    return [(max(0, a - wording.most), b + len(wording.keys) + wording.most) for a, b in [*out, (first, last)]]
 
 
 def scan(text: str | None) -> list[tuple[int, int, str, float, list[str]]]:
-    """(first line, lines, licence, reduction, differences) of every statement in a text."""
-    lower = (text or "").encode("utf-8", "replace").lower()
-    if not any(cue in lower for cue in CUES):
+    """(first line, lines, licence, reduction, differences) of every statement in a text.
+
+    Of overlapping ones the one that explains most words is returned.
+    """
+    text, cues = text or "", _cues()
+    plain = _PLAIN.findall(text.lower())
+    if cues.keys().isdisjoint(zip(plain, plain[1:])):
         return []
-    lines, found, at = (text or "").split("\n"), [], 0
-    while at < len(lines):
-        line, size = lines[at].encode("utf-8", "replace").lower(), 1
-        if any(cue in line for cue in CUES):
-            for size in range(1, MOST_LINES + 1):
-                if hit := match("\n".join(lines[at:at + size])):
-                    found.append((at, size, *hit))
-                    break
-            else:
-                size = 1
-        at += size
-    return found
+    words = _WORD.findall(text)
+    keys = list(map(_key, words))
+    places = defaultdict(set)
+    for i, pair in enumerate(zip(keys, keys[1:])):
+        if pair in cues:
+            for wording, at in cues[pair]:
+                places[wording].add(i - at)
+    found, spans = {}, []
+    for wording, starts in places.items():
+        for a, b in _windows(starts, wording):
+            if not (hit := _restated(wording, words[a:b], keys[a:b])):
+                continue
+            start, end, differ = a + hit[0], a + hit[1], hit[2]
+            spans = spans or [m.span() for m in _WORD.finditer(text)]
+            first, last = spans[start][0], _MARKS.match(text, spans[end - 1][1]).end()
+            data = text[first:last].encode("utf-8", "replace")
+            reduction = 1 - len(wording.compressor.compress(data)) / len(
+                zstandard.ZstdCompressor(level=19).compress(data))
+            if reduction >= LEAST_REDUCTION:
+                found[2 * len(differ) - len(wording.keys), -reduction, wording.license, start, end] = (
+                    text.count("\n", 0, first), text.count("\n", first, last) + 1, wording.license, reduction, differ)
+    taken, kept = bytearray(len(words)), []
+    for key in sorted(found):
+        start, end = key[3:]
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            kept.append((start, found[key]))
+    return [row for _, row in sorted(kept)]
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, line, lines, license, reduction, differences): licence statements in docs.
 
     docs needs doc_id and text; other columns are not read.  line counts from 0.
-    reduction is the share of its compressed size that the block loses given
+    reduction is the share of its compressed size that the passage loses given
     the statement; differences lists missing (-) and added (+) words.  A
     document without a statement, null and empty texts included, has no row;
     one with several has one each.  Repeated rows are each scanned.

@@ -107,6 +107,21 @@ def test_license_statements_are_told_apart(spark):
         (1, "MIT", 1, 1), (2, "CC-BY-NC-4.0", 0, 1), (7, "GPL-3.0", 0, 2), (8, "GPL-2.0", 0, 1)}
 
 
+def test_license_statements_inside_longer_text():
+    """Texts made up around real licence wordings."""
+    other = ("The weather was mild that week and many people walked along the river before dinner. Two boats had just "
+             "come back from the islands with crates of fish, salt and oranges, which a cook bought for the evening. "
+             "Nobody expected the bridge to close at noon, yet both guards left early because their radio had broken. ")
+    found = lambda text: [(line, lines, name) for line, lines, name, *_ in licenses.scan(text)]
+    assert found(other + "Licensed under the Apache License, Version 2.0. " + other) == [(0, 1, "Apache-2.0")]
+    assert found("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.") == [
+        (0, 2, "MPL-2.0")]
+    assert found(f"{other}\nReleased under the MIT License. Licensed under CC BY 4.0. {other}") == [
+        (1, 1, "MIT"), (1, 1, "CC-BY-4.0")]
+    assert found("# This work is licensed\n# under the GNU General\n# Public\n# License,\n# version\n# 3.") == [
+        (0, 6, "GPL-3.0")]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><script>var a="</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></ul></nav><div class="ad">Buy</div>
 <article><header><h1>Fish &amp; chips</h1></header><p>First <b>bold</b><br>line<p>Second&nbsp; one
