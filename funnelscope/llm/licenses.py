@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.llm.license_texts import TEXTS
+
 #: Usual wordings of licence statements, by SPDX identifier.
 STATEMENTS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -39,9 +41,9 @@ STATEMENTS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright "
                 "and related or neighboring rights to this work."),
+    *TEXTS,
 ]
 #: The share of a statement's words that may differ.
 DIFFERENT = 0.2

@@ -122,6 +122,34 @@ def test_license_statements_inside_longer_text():
         (0, 6, "GPL-3.0")]
 
 
+def test_every_wording_finds_its_own_license():
+    for name, statement in licenses.STATEMENTS:
+        assert [(hit[2], hit[4]) for hit in licenses.scan(f"Some words.\n{statement}\nMore words.")] == [(name, [])]
+
+
+def test_common_notices_are_found():
+    """Notices as projects write them, with their own names and line breaks."""
+    found = lambda text: [hit[2] for hit in licenses.scan(text)]
+    bsd = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+        * Redistributions of source code must retain the above copyright notice, this list of conditions and the
+          following disclaimer.
+        * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+          following disclaimer in the documentation and/or other materials provided with the distribution."""
+    assert found(bsd) == ["BSD-2-Clause"]
+    assert found(bsd + """
+        * Neither the name of the University nor the names of its contributors may be used to endorse or promote
+          products derived from this software without specific prior written permission.""") == ["BSD-3-Clause"]
+    gpl = """# Tool is free software; you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation; either version {} of the License, or
+        # (at your option) any later version."""
+    assert found(gpl.format(2)) == ["GPL-2.0"] and found(gpl.format(3)) == ["GPL-3.0"]
+    assert found("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                 "copies.") == ["ISC"]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><script>var a="</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></ul></nav><div class="ad">Buy</div>
 <article><header><h1>Fish &amp; chips</h1></header><p>First <b>bold</b><br>line<p>Second&nbsp; one
