@@ -25,11 +25,11 @@ from funnelscope.llm.tables import stored
 
 #: A branch needs this many different pages before its entropy means anything.
 LEAST_PAGES = 8
-#: Only branches on at least this share of a host's pages belong to its template.
-LEAST_SHARE = 0.1
 LEAST_IMPORTANCE = 0.2
 #: Weight of layout against text in a branch's importance.
 LAYOUT_WEIGHT = 0.1
+#: Up to so many template branches of a host travel with each of its pages; of more, only the page's own.
+MOST_SHARED = 500
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -177,7 +177,7 @@ def _branch_rows(page: str | None) -> list[tuple[int, str, int, int]]:
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
-    """(host, path, pages, host_pages, importance) over pages (host, html).
+    """(host, path, pages, importance) over pages (host, html).
 
     Copies of a page count once, so that an article carried by many addresses
     does not pass for template.
@@ -205,11 +205,27 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     branches = looks.groupBy("host", "path").agg(
         F.sum(F.when(F.col("is_layout"), F.col("n"))).alias("pages"),
         spread(True).alias("layouts"), spread(False).alias("texts"))
-    branches = stored(branches.select("host", "path", "pages", (
-        LAYOUT_WEIGHT * entropy("layouts") + (1 - LAYOUT_WEIGHT) * entropy("texts")).alias("importance")),
-        "site-branches")
-    hosts = branches.where("path = ''").select("host", F.col("pages").alias("host_pages"))
-    return branches.where("path <> ''").join(hosts, "host")
+    return branches.where("path <> ''").select("host", "path", "pages", (
+        LAYOUT_WEIGHT * entropy("layouts") + (1 - LAYOUT_WEIGHT) * entropy("texts")).alias("importance"))
+
+
+def _own_templates(pages: DataFrame, branches: DataFrame) -> DataFrame:
+    """(row, template): the template branches (host, path) that each of pages (row, host, html) has itself."""
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for row, host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                found: list = []
+                parse(page.as_py(), branches=found)
+                rows += [(row, host, path) for path in {path for path, *_ in found}]
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.string(), pa.string()])],
+                ["row", "host", "path"])
+
+    paths = pages.select("row", "host", "html").mapInArrow(run, "row long, host string, path string")
+    return paths.join(branches, ["host", "path"]).groupBy("row").agg(F.collect_set("path").alias("template"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -225,11 +241,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"),
                          F.coalesce(host, F.lit("")).alias("host"))
-    # At most 1 / LEAST_SHARE times the branches of one page for each host.
-    templates = stored(branch_importance(pages).where(
-        (F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)
-        & (F.col("pages") >= LEAST_SHARE * F.col("host_pages")))
-        .groupBy("host").agg(F.collect_set("path").alias("template")), "site-templates")
+    branches = stored(branch_importance(pages).where(
+        (F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)).select("host", "path"),
+        "site-templates")
+    sizes = branches.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    large = stored(sizes.where(F.col("n") > MOST_SHARED).select("host"), "large-templates")
+    shared = branches.join(large, "host", "left_anti").groupBy("host").agg(F.collect_set("path").alias("template"))
+    columns = ["page_id", "url", "html", "template"]
+    if large.isEmpty():
+        templated = pages.join(shared, "host", "left").select(columns)
+    else:
+        # Written once, so that a page keeps its row number.
+        wide = stored(pages.join(large, "host", "left_semi").withColumn("row", F.monotonically_increasing_id()),
+                      "pages-of-large-templates")
+        templated = pages.join(large, "host", "left_anti").join(shared, "host", "left").select(columns).unionByName(
+            wide.join(_own_templates(wide, branches), "row", "left").select(columns))
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema
 
     def run(batches):
@@ -239,4 +265,4 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(run, schema)
+    return templated.mapInArrow(run, schema)

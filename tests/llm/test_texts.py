@@ -176,3 +176,19 @@ def test_site_template_is_removed_and_copied_articles_stay(spark):
     assert len(found) == len(rows)
     assert found[3] == "story number 3" and found[120] == "a story on many pages"
     assert found[500] == "Welcome to our shop\nalone" and found[502] == ""
+
+
+@pytest.mark.parametrize("most_shared", [main_text.MOST_SHARED, 3])
+def test_template_of_a_host_with_many_sections_is_removed(spark, monkeypatch, most_shared):
+    """Twelve equal sections, each under its own wrapper, so that none has a tenth of the pages."""
+    monkeypatch.setattr(main_text, "MOST_SHARED", most_shared)
+    names = "arts books cars dance earth food games health ideas jobs kids law".split()
+    rows = [(100 * s + i, f"https://news.example.com/{name}/{i}",
+             f'<body><div class="section-{name}"><div class="x">Read our house rules</div>'
+             f'<div class="y"><p>{name} story {i}</p></div></div></body>')
+            for s, name in enumerate(names) for i in range(10)]
+    rows += [(5000 + i, f"https://small.example.com/{i}", f"<body><p>note {i}</p></body>") for i in range(3)]
+    rows += [rows[0], (6000, None, "<p>lost</p>"), (6001, "https://news.example.com/", None)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    wanted = [(i, " ".join(re.findall(r"<p>(.*?)</p>", page or ""))) for i, _, page in rows]
+    assert sorted((r.page_id, r.text) for r in found) == sorted(wanted)
