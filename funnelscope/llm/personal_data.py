@@ -5,15 +5,17 @@ pattern and check digit; these spans always count.  Generators with a high
 recall then propose further, overlapping spans: addresses with letters of any
 language, digit runs inside longer rows of numbers, numbers written like phone
 numbers.  Gradient-boosted trees score each proposal by its form and its
-context.  They learn from the proposals themselves, where those that cover a
-fixed-format span are the examples to find, and the lowest score that was
-precise enough on held-out proposals becomes the threshold.
+context.  They learn from a sample of the proposals, of each kind and label alike,
+where those that cover a fixed-format span are the examples to find.  The lowest
+score that is precise enough over all other proposals becomes the threshold.
 
 Everything runs as DataFrame expressions and Spark ML inside the JVM.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.spans import SPAN, match_spans
-from funnelscope.llm.tables import bounded_sample, stored
+from funnelscope.llm.tables import stored
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Proposals used to fit and calibrate the trees, at most.
+#: About so many proposals fit the trees at most, and at most this share of each kind and label.
 TRAINING_SPANS = 20_000
+TRAINING_SHARE = 2 / 3
 PRECISION = 0.95
 
 # `\G|(?<!...)` starts a match only where a run begins or the last match ended, and possessive
@@ -106,19 +109,29 @@ def _with_features(spans: DataFrame) -> DataFrame:
 
 def _fit(proposals: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """The trees and the score from which on proposals are precise enough."""
-    sample = stored(bounded_sample(proposals, TRAINING_SPANS, "row", "span"), "span-examples")
-    held_out = F.pmod(F.xxhash64("row", "span"), F.lit(3)) == 0
-    counts = sample.where(~held_out).groupBy("label").count().collect()
-    if len(counts) < 2:
+    groups = {(r["label"], r["kind"]): r["count"] for r in proposals.groupBy("label", "kind").count().collect()}
+    if len({label for label, _ in groups}) < 2:
+        return None
+    share = {group: min(TRAINING_SHARE, TRAINING_SPANS / len(groups) / n) for group, n in groups.items()}
+    limit = F.lit(0)
+    for (label, kind), part in share.items():
+        limit = F.when((F.col("label") == label) & (F.col("kind") == kind), int(part * (1 << 30))).otherwise(limit)
+    chosen = F.pmod(F.xxhash64("row", "span"), F.lit(1 << 30)) < limit
+    # In one order, so that every run fits the same trees.
+    sample = stored(proposals.where(chosen).repartition(1).sortWithinPartitions("row", "span"), "span-examples")
+    if sample.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(sample.where(~held_out))
-    bins = _scored(model, sample.where(held_out)).groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits")).orderBy(F.desc("bin")).collect()
-    threshold, n, hits = None, 0, 0
-    for row in bins:  # at most 101 rows
-        n, hits = n + row["n"], hits + row["hits"]
+    model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(sample)
+    bins = _scored(model, proposals.where(~chosen)).groupBy(
+        F.floor(F.col("score") * 100).alias("bin"), "label", "kind").count().orderBy(F.desc("bin")).collect()
+    # Each proposal also stands for those of its kind and label that were taken for the sample.
+    threshold, n, hits = None, 0.0, 0.0
+    for at, rows in groupby(bins, lambda r: r["bin"]):  # at most 101 bins
+        for row in rows:
+            weight = row["count"] / (1 - share[row["label"], row["kind"]])
+            n, hits = n + weight, hits + weight * row["label"]
         if hits >= PRECISION * n:
-            threshold = row["bin"] / 100
+            threshold = at / 100
     return None if threshold is None else (model, threshold)
 
 
@@ -146,19 +159,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     proposals = _with_features(
         found.where(F.size("proposals") > 0).select("row", fixed.alias("fixed"), F.explode("proposals").alias("span"))
         .select("row", "span", covers.cast("double").alias("label")))
-    proposals = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
     order = {kind: i for i, kind in enumerate(KINDS)}
+    kind = F.when(F.col("has_at") > 0, order["email"]).when(
+        F.col("span.text").rlike(_ADDRESS), order["ip"]).when(
+        F.col("digits").between(13, 19) & (F.col("plus") == 0), order["card"]).otherwise(order["phone"])
+    proposals = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals.withColumn("kind", kind))
     as_spans = lambda kind: F.transform(kind, lambda s: F.struct(
         F.lit(order[kind]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     spans = F.concat(*[as_spans(kind) for kind in KINDS])
     fitted = _fit(proposals)
     if fitted is not None:
         model, threshold = fitted
-        kind = F.when(F.col("has_at") > 0, order["email"]).when(
-            F.col("span.text").rlike(_ADDRESS), order["ip"]).when(
-            F.col("digits").between(13, 19) & (F.col("plus") == 0), order["card"]).otherwise(order["phone"])
         added = _scored(model, proposals).where(F.col("score") >= threshold).groupBy("row").agg(
-            F.collect_set(F.struct(kind.alias("kind"), F.col("span.start").alias("start"),
+            F.collect_set(F.struct("kind", F.col("span.start").alias("start"),
                                    F.col("span.end").alias("end"))).alias("added"))
         found = found.join(added, "row", "left")
         spans = F.concat(spans, F.coalesce("added", F.array().cast("array<struct<kind:int,start:int,end:int>>")))

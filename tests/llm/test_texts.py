@@ -97,6 +97,18 @@ def test_trees_add_numbers_that_run_into_others(spark):
     assert found[1001].spans == [] and found[300].spans == []
 
 
+def test_trees_learn_beside_a_hot_source_of_numbers(spark, monkeypatch):
+    """Made-up card numbers, few among many numbers with a wrong check digit."""
+    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 300)
+    card, wrong = "4111111111111111", "4111111111111112"
+    rows = [(i, f"word {card} word") for i in range(60)]
+    rows += [(i, f"word {wrong} word " * 200) for i in range(100, 400)] + [(1000, f"{card} {card}")]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[1000].spans] == [("card", 0, 16), ("card", 17, 33)]
+    assert found[100].spans == []
+
+
 def test_license_statements_are_told_apart(spark):
     rows = [(1, "text\nReleased under the MIT License.\nmore"), (2, "Licensed under CC BY-NC 4.0."),
             (3, "Licensed under CC BY-NC-SA 4.0."), (4, "A driving license is required here."), (5, None), (6, ""),
