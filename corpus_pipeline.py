@@ -49,11 +49,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `rate`, how often to draw each document for the target mix of languages.
 
-    A document that the mix never draws is left out.
+    A document that the mix never draws is left out.  Rows without doc_id have no
+    place in the mix and keep rate 1.
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rates = mixing.mix(docs, language_examples(docs, labels), LANGUAGE_MIX).select("doc_id", "rate")
-    return docs.join(rates.where("rate > 0"), "doc_id").select(*docs.columns, "rate")
+    return docs.join(rates, "doc_id", "left").withColumn("rate", F.coalesce("rate", F.lit(1.0))) \
+        .where("rate > 0").select(*docs.columns, "rate")
 
 
 STAGES = [

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from funnelscope.llm import mixing, quality
 
 GOOD = [f"plain{i}" for i in range(200)]
@@ -71,3 +72,13 @@ def test_a_missing_domain_gives_the_closest_mix(spark):
     found = mixing.mix(docs, labelled, {"aa": 1, "zz": 1}).collect()
     assert len(found) == 5 and all(np.isfinite(r.rate) and r.rate >= 0 for r in found)
     assert mixing.mix(docs.limit(0), labelled, {"aa": 1}).count() == 0
+
+
+def test_documents_without_id_stay_in_the_mix(spark, tmp_path):
+    spark.createDataFrame([(i, 1, 0) for i in range(4)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    rows = [(i, f"{lang}1 {lang}2", lang) for i, lang in enumerate(["en", "de", "fr", "es"])]
+    docs = spark.createDataFrame([*rows, (None, "en1", "en"), (None, None, None)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.mix_languages(spark, docs, str(tmp_path)).collect()
+    assert [(r.text, r.rate) for r in found if r.doc_id is None and r.text] == [("en1", 1.0)]
+    assert sorted(r.doc_id for r in found if r.doc_id is not None) == [0, 1, 2, 3] and len(found) == 6
