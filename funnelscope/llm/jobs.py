@@ -6,12 +6,15 @@ as Parquet.  Each job reads its whole table and returns its full result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontaminate, licenses, lines, mixing, quality, simhash, topk
+from funnelscope.llm import decontaminate, licenses, lines, mixing, quality, simhash, topk, warc
 from funnelscope.llm import main_text as pages
 from funnelscope.llm import personal_data as pii
+from funnelscope.sources.store import shared_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +91,11 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence statement in the documents."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, with equal payloads stored once."""
+    folder = f"{shared_root(spark)}/text-jobs/archives-{uuid.uuid4().hex}"
+    warc.write_pages(_table(spark, data_dir, "pages"), folder)
+    return warc.archived_pages(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
