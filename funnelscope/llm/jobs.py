@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontaminate, licenses, lines, mixing, quality, simhash, topk, warc
+from funnelscope.llm import decontaminate, divergence, licenses, lines, mixing, quality, simhash, topk, warc
 from funnelscope.llm import main_text as pages
 from funnelscope.llm import personal_data as pii
 from funnelscope.sources.store import shared_root
@@ -99,3 +99,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_pages(_table(spark, data_dir, "pages"), folder)
     return warc.archived_pages(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in wording, and the terms that set each apart."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))

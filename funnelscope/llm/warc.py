@@ -20,9 +20,8 @@ REVISIT_PROFILE = "same payload as the record referred to"
 _DIGITS, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def base32_sha1(payload: Column) -> Column:
-    """The SHA-1 of a payload in upper-case base32, as WARC digests are written."""
-    digest = F.sha1(payload)
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base32, as WARC digests are written."""
     # Five hexadecimal digits are four digits to base 32.
     parts = [F.lpad(F.conv(F.substring(digest, 5 * i + 1, 5), 16, 32), 4, "0") for i in range(8)]
     return F.translate(F.concat(*parts), _DIGITS, _BASE32)
@@ -48,7 +47,8 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
     date = (captured_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                         payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
+                         payload.alias("payload")).withColumn("sha1", F.sha1("payload")).withColumn(
+        "digest", base32(F.col("sha1")))
     identifier = lambda kind: _identifier(F.lit(kind), F.lit(date), F.col("page_id"), F.col("url"), F.col("digest"))
     pages = pages.withColumn("id", identifier("response"))
     order = F.struct(F.col("page_id").isNull(), "page_id", F.col("url").isNull(), "url", "id")
@@ -99,12 +99,12 @@ def read_captures(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     contents are left out before the records are brought together.
     """
     spark.dataSource.register(WarcSource)
-    records = spark.read.format("warc").load(folder)
+    records = spark.read.format("warc").load(folder).withColumn("sha1", F.sha1("payload"))
     revisit = F.col("type") == "revisit"
     response = F.struct(
         "type", "id", "date", "uri", "refers_to",
         F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(
-            base32_sha1(F.col("payload"))).alias("payload_digest"), "head",
+            base32(F.col("sha1"))).alias("payload_digest"), "head",
         F.when(~revisit, F.octet_length("payload").cast("long")).alias("payload_bytes"),
         *([F.col("payload")] if payloads else []))
     answers = F.col("type").isin("response", "revisit", "resource")
