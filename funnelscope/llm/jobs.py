@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from funnelscope.llm import decontaminate, divergence, licenses, lines, mixing, quality, simhash, topk, warc
 from funnelscope.llm import main_text as pages
 from funnelscope.llm import personal_data as pii
+from funnelscope.llm import ranked_search as ranked
 from funnelscope.sources.store import shared_root
 
 
@@ -104,3 +105,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the sources of each language differ in wording, and the terms that set each apart."""
     return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    index = ranked.build_index(_table(spark, data_dir, "documents"))
+    return ranked.search(index, _table(spark, data_dir, "benchmark"), k=10)
