@@ -122,7 +122,12 @@ def clean_events(events: DataFrame, users_clean: DataFrame,
     sliced = (drop_orphans(events.select(*EVENT_COLUMNS), users_clean)
               .withColumn("_slice", slice_key("timestamp", config.USER_SLICE_HOURS))
               .repartition("user_id", "_slice"))
-    ev = previous_timestamp(_first_events(sliced, ["_slice"]))
+    return flag_events(_first_events(sliced, ["_slice"]), max_gap_seconds)
+
+
+def flag_events(events: DataFrame, max_gap_seconds: int = config.MAX_EVENT_GAP_SECONDS) -> DataFrame:
+    """Deduplicated events with is_out_of_order and is_delayed, as `clean_events` defines them."""
+    ev = previous_timestamp(events)
     gap = F.expr(f"INTERVAL {int(max_gap_seconds)} SECONDS")
     return ev.select(
         *EVENT_COLUMNS,

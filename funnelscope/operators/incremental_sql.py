@@ -30,3 +30,15 @@ FROM clean_events WHERE event_name IN ({_STAGE_LIST}) GROUP BY 1""")
 MONTHLY_ORDER_TOTALS = with_ctes(*REVENUE_TABLES, select="""
 SELECT month, total_orders, successful_orders, failed_orders, monthly_revenue, monthly_failed_revenue
 FROM revenue_monthly_trend""")
+
+DAILY_FIGURES = with_ctes(*CLEAN_TABLES, select="""
+SELECT day, count(signup) AS new_users, count(DISTINCT visitor) AS visitors, count(order_id) AS orders,
+       CAST(coalesce(sum(order_amount) FILTER (WHERE payment_status = 'success'), 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(sum(order_amount) FILTER (WHERE payment_status = 'failed'), 0) AS DECIMAL(20,2)) AS failed_revenue
+FROM (SELECT CAST(signup_date AS DATE) AS day, user_id AS signup FROM clean_users
+      UNION ALL BY NAME
+      SELECT CAST("timestamp" AS DATE) AS day, CASE WHEN event_name = 'visit' THEN user_id END AS visitor
+      FROM clean_events
+      UNION ALL BY NAME
+      SELECT CAST(order_timestamp AS DATE) AS day, order_id, order_amount, payment_status FROM clean_orders)
+WHERE day IS NOT NULL GROUP BY day""")
