@@ -19,18 +19,21 @@ SCALE = 256
 #: Rows in one block of the index, and queries that one task answers against it.
 ROWS_PER_BLOCK = 8192
 QUERIES_PER_TASK = 2048
-#: Largest quantised magnitude whose inner products fit a 64-bit integer.
-LARGEST = 1 << 23
 
 
-def quantised(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, v): usable vectors as floor(256 * component)."""
+def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """(id, v): vectors with an id and finite components only, as floor(256 * component)."""
     v = F.col(vector_col)
-    whole = F.transform(v, lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
-    usable = (v.isNotNull() & F.col(id_col).isNotNull() & (F.size(v) > 0)
-              & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x)
-                         & (F.abs(x.cast("double") * SCALE) < LARGEST)))
-    return vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), whole.alias("v"))
+    whole = F.transform(v, lambda x: F.floor(x.cast("double") * SCALE))
+    fine = (v.isNotNull() & F.col(id_col).isNotNull() & (F.size(v) > 0)
+            & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    return vectors.where(fine).select(F.col(id_col).cast("long").alias("id"), whole.alias("v"))
+
+
+def sizes(vectors: DataFrame) -> tuple[int, int, float]:
+    """(rows, longest vector, largest component by absolute value)."""
+    largest = F.array_max(F.transform("v", lambda x: F.abs(x.cast("double"))))
+    return tuple(x or 0 for x in vectors.agg(F.count(F.lit(1)), F.max(F.size("v")), F.max(largest)).first())
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -64,7 +67,7 @@ class BitSlices:
         """(slices, offset): the rows' inner products are the slices' value plus offset."""
         ceiling = (1 << self.bits) - 1
         # x = low + lifted; a negative weight adds the complement instead.
-        offset = self.low * int(weights.sum()) + ceiling * int(weights[weights < 0].sum())
+        offset = self.low * sum(weights.tolist()) + ceiling * sum(weights[weights < 0].tolist())
         columns: dict[int, list[np.ndarray]] = {}
         size = np.abs(weights)
         for shift in range(int(size.max(initial=0)).bit_length()):
@@ -96,14 +99,17 @@ class BitSlices:
             place += 1
         return out, offset
 
-    def _read(self, slices: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    def _read(self, slices: list[np.ndarray], rows: np.ndarray, offset: int) -> np.ndarray:
+        """The scores of some rows."""
         word, bit = rows // 64, rows % 64
-        picked = np.zeros(len(rows), dtype=np.int64)
+        # Larger values than 64 bits are added up as Python's integers.
+        fits = len(slices) < 63 and abs(offset) < 1 << 62
+        picked = np.full(len(rows), offset, dtype=np.int64 if fits else object)
         for place, bitmap in enumerate(slices):
             # packbits puts the first row into the highest bit of each byte.
             byte = bitmap.view(np.uint8)[word * 8 + bit // 8]
-            picked += ((byte >> (7 - bit % 8)) & 1).astype(np.int64) << place
-        return picked
+            picked += ((byte >> (7 - bit % 8)) & 1).astype(picked.dtype) * (1 << place)
+        return picked if fits else np.array(picked.tolist(), dtype=np.int64)
 
     def best(self, weights: np.ndarray, ids: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(rows, scores) of the k best rows, ties to smaller ids, without own_id."""
@@ -121,7 +127,7 @@ class BitSlices:
         certain, tied = rows(sure), rows(level)
         tied = tied[np.argsort(ids[tied], kind="stable")][:max(0, k - len(certain))]
         found = np.concatenate([certain, tied])
-        return found, self._read(slices, found) + offset
+        return found, self._read(slices, found, offset)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int,
@@ -131,16 +137,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int,
     Both tables have id_col and vector_col; other columns are not read.  A
     query never finds its own id.  Ties go to the smaller id.  With fewer than
     k other vectors all are returned, with none the query has no row.  Vectors
-    that are null or empty, that hold a null or non-finite component, or whose
-    components exceed 32,768 in size (the score would not fit a long) take no
+    that are null or empty or that hold a null or non-finite component take no
     part.  A shorter vector counts as filled up with zeros.  Rows that repeat an
-    id are candidates each, but one query.
+    id are candidates each, but one query.  A component beyond 10^16, or a result whose
+    score does not fit a long, is an error.
     """
-    index = quantised(vectors, id_col, vector_col)
-    asked = quantised(queries, id_col, vector_col).dropDuplicates(["id"])
-    rows, width = index.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
-    n_queries, query_width = asked.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
-    width = max(width or 1, query_width or 1)
+    index = usable(vectors, id_col, vector_col)
+    asked = usable(queries, id_col, vector_col).dropDuplicates(["id"])
+    rows, width, largest = sizes(index)
+    n_queries, query_width, largest_asked = sizes(asked)
+    if max(largest, largest_asked) >= 2.0 ** 62:
+        raise OverflowError(f"a component of {max(largest, largest_asked) / SCALE:g} is too large for whole numbers")
+    width = max(width, query_width, 1)
     blocks = 1 + rows // ROWS_PER_BLOCK
     groups = 1 + n_queries // QUERIES_PER_TASK
     # A grid of bounded tasks: each holds one block of rows and one group of queries.

@@ -82,3 +82,51 @@ def test_documents_without_id_stay_in_the_mix(spark, tmp_path):
     found = corpus_pipeline.mix_languages(spark, docs, str(tmp_path)).collect()
     assert [(r.text, r.rate) for r in found if r.doc_id is None and r.text] == [("en1", 1.0)]
     assert sorted(r.doc_id for r in found if r.doc_id is not None) == [0, 1, 2, 3] and len(found) == 6
+
+
+def closest_shares(overlaps, target):
+    """The point nearest to the target that nonnegative rates reach, by active sets."""
+    rates, drawn = np.zeros(overlaps.shape[1]), []
+    while True:
+        slope = overlaps.T @ (target - overlaps @ rates)
+        slope[drawn] = 0
+        if slope.max() < 1e-12:
+            return overlaps @ rates
+        drawn.append(int(slope.argmax()))
+        while True:
+            new = np.zeros_like(rates)
+            new[drawn] = np.linalg.lstsq(overlaps[:, drawn], target, rcond=None)[0]
+            low = [i for i in drawn if new[i] <= 0]
+            if not low:
+                rates = new
+                break
+            rates += min(rates[i] / (rates[i] - new[i]) for i in low) * (new - rates)
+            drawn = [i for i in drawn if rates[i] > 1e-12]
+
+
+def test_rates_are_optimal_for_skewed_and_unreachable_targets(spark):
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(1, 400, 3000)
+    kind = rng.choice(4, 3000, p=[0.7, 0.2, 0.08, 0.02])
+    pure = np.eye(4)[kind] * 0.97 + 0.01 * rng.dirichlet(np.ones(4), 3000) + 0.02 / 4
+    blurred = rng.dirichlet(np.ones(4) * 3, 3000)
+    blurred[:, 3] *= 0.05  # no document holds much of the last domain
+    blurred /= blurred.sum(axis=1, keepdims=True)
+    for shares in (pure, blurred):
+        members = spark.createDataFrame(
+            [(i, int(n), *map(float, p)) for i, (n, p) in enumerate(zip(sizes, shares))],
+            "doc_id long, tokens long, p0 double, p1 double, p2 double, p3 double")
+        found = mixing.fit_rates(members, [10, 10, 10, 70]).orderBy("doc_id").collect()
+        target = np.array([0.1, 0.1, 0.1, 0.7])
+        reached = (np.array([r.rate for r in found]) * sizes) @ shares / sizes.sum()
+        best = closest_shares(shares.T * (sizes / sizes.sum()), target)
+        assert np.linalg.norm(reached - target) < np.linalg.norm(best - target) + 1e-4
+        assert abs(found[0].miss - np.abs(reached - target).max()) < 1e-9
+        assert min(r.rate for r in found) >= 0
+    assert found[0].miss > 0.05
+
+
+def test_texts_without_spaces_count_their_characters(spark):
+    docs = spark.createDataFrame([(1, "今天天气 ok"), (2, "two words")], "doc_id long, text string")
+    found = mixing.mix(docs, spark.createDataFrame([(1, "x")], "doc_id long, domain string"), {"x": 1})
+    assert {r.doc_id: r.tokens for r in found.collect()} == {1: 6, 2: 2}

@@ -1,8 +1,10 @@
 """Top-k search and benchmark leaks against brute force over small invented data."""
 
+import math
 import random
 
 import numpy as np
+import pytest
 
 from funnelscope.llm import decontaminate, topk
 
@@ -27,6 +29,23 @@ def test_best_vectors_match_a_full_sort(spark):
     assert found == expected
 
 
+def test_large_finite_vectors_take_part(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(0, 1, 3) * 10.0 ** rng.integers(-3, 6)).tolist()) for i in range(150)]
+    rows += [(200, [40_000.0, -1.0, 0.5]), (201, [-3e7, 2e7, 1e-9]), (202, [0.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {tuple(r) for r in topk.nearest(vectors, vectors, k=4).collect()}
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    expected = set()
+    for i, own in whole.items():
+        scores = sorted((-sum(a * b for a, b in zip(own, v)), j) for j, v in whole.items() if j != i)
+        expected |= {(i, rank + 1, j, -score) for rank, (score, j) in enumerate(scores[:4])}
+    assert found == expected
+    huge = spark.createDataFrame(rows + [(300, [1e30, 0.0, 0.0])], vectors.schema)
+    with pytest.raises(OverflowError, match="too large"):
+        topk.nearest(huge, vectors, k=4)
+
+
 def test_few_vectors_give_what_there_is(spark):
     pair = spark.createDataFrame([(1, [1.0], 0), (2, [-2.0], 0)], VECTORS)
     assert sorted(map(tuple, topk.nearest(pair, pair, k=5).collect())) == [(1, 1, 2, -131072), (2, 1, 1, -131072)]
@@ -50,7 +69,7 @@ def test_leaks_match_exact_containment(spark):
             text[at:at] = [w.replace("w", "W") if i % 4 == 1 else w + "," for w in leak]
         docs.append((i, " ".join(text), 0))
     docs += [(100, None, 0), (101, "", 0), (None, items[0][1], 0)]
-    items += [(90, None), (91, ""), (92, "too short"), (None, "one two three four five six")]
+    items += [(90, None), (91, ""), (92, "not there"), (None, "one two three four five six")]
     found = decontaminate.leaked_items(
         spark.createDataFrame(docs, "doc_id long, text string, item_id int"),
         spark.createDataFrame(items, "item_id long, text string"))
@@ -68,3 +87,16 @@ def test_leaks_match_exact_containment(spark):
                 expected.add((doc_id, item_id))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
     assert len(expected) > 15
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    """Made-up items of one to four words, and Chinese, Japanese and Thai ones."""
+    items = {1: "Paris", 2: "forty-two apples", 3: "It is so.", 4: "one two three four",
+             5: "\u4eca\u5929\u5929\u6c14\u5f88\u597d\uff0c\u6211\u4eec\u53bb\u516c\u56ed\u3002", 6: "\u6771\u4eac", 7: "\u0e2a\u0e27\u0e31\u0e2a\u0e14\u0e35\u0e0a\u0e32\u0e27\u0e42\u0e25\u0e01"}
+    texts = ["In PARIS, it is so.", "two three four one two three", "he ate forty two apples", "comparisons",
+             f"\u4ed6\u8bf4{items[5]}\u7136\u540e", "\u4eca\u5929\u5f88\u597d", "in \u6771\u4eac\u90fd", "\u4eac\u6771", f"x{items[7]}y", "one two three four five", None, ""]
+    found = decontaminate.leaked_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {
+        (0, 1), (0, 3), (2, 2), (4, 5), (6, 6), (8, 7), (9, 4)}
