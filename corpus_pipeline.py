@@ -41,9 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item of five words or more."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, decontaminate.leaked_items(docs, benchmark))
+    return _without(docs, decontaminate.leaked_items(docs, benchmark, least_words=5))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
