@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -204,3 +205,40 @@ def test_template_of_a_host_with_many_sections_is_removed(spark, monkeypatch, mo
     found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     wanted = [(i, " ".join(re.findall(r"<p>(.*?)</p>", page or ""))) for i, _, page in rows]
     assert sorted((r.page_id, r.text) for r in found) == sorted(wanted)
+
+
+LONG = "A story with many words in it, told at some length, goes here. " * 3
+
+
+@pytest.mark.parametrize("page, wanted", [
+    (f'<div class="content-sidebar-wrap"><p>{LONG}</p></div>', LONG),
+    (f'<div class="site has-sidebar"><article><p>{LONG}</p></article><div class="sidebar">x</div></div>', LONG),
+    (f'<div class="widget"><article><p>{LONG}</p></article></div><aside><article>teaser</article></aside>', LONG),
+    (f'<form id="aspnetForm"><div><p>{LONG}</p></div><select><option>1</select></form>', LONG),
+    (f'<article><div class="share-price">12</div><section class="related-work">ok</section><p>{LONG}</p></article>',
+     f"12\nok\n{LONG}"),
+    ('<nav>menu</nav><div class="site-footer">us</div><div class="post-comments">so true</div>', ""),
+    (f'<p>kept <a title="x<y>z" href=a>link</a></p><p title="open>{LONG}', f"kept link\n{LONG}"),
+])
+def test_branches_around_the_article_stay(page, wanted):
+    assert main_text.parse(page) == wanted.strip()
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \"", "<a '\">", "<script ", "<div>", "<p><h1>", "</section>", "<", "<!--", "<li><b class=ad>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.process_time()
+    main_text.parse(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20  # hours if every tag searched the rest of the page
+
+
+def test_menus_that_change_from_page_to_page_are_template(spark):
+    """Invented pages in plain markup, each with five of twelve menu entries."""
+    rng = random.Random(4)
+    entries = [f"Topic {c}" for c in "ABCDEFGHIJKL"]
+    menu = lambda: "".join(f'<div><a href="/{e[-1]}">{e}</a></div>' for e in rng.sample(entries, 5))
+    rows = [(i, f"https://plain.example.com/{i}", f'<body><table class="t">{menu()}</table><div class="y">'
+             f"<p>report {chr(97 + i % 26) * (1 + i // 26)} of the day</p></div></body>") for i in range(60)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [
+        (i, f"report {chr(97 + i % 26) * (1 + i // 26)} of the day") for i in range(60)]
+    assert main_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
