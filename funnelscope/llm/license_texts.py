@@ -110,3 +110,18 @@ TEXTS = [
     *_creative_commons("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 ]
+
+#: Titles of licences, by SPDX identifier.
+TITLES = {
+    "MIT": "MIT License",
+    "ISC": "ISC License",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-2.0": "Mozilla Public License, version 2.0",
+    "GPL-2.0": "GNU General Public License v2.0",
+    "GPL-3.0": "GNU General Public License v3.0",
+    "LGPL-2.1": "GNU Lesser General Public License v2.1",
+    "LGPL-3.0": "GNU Lesser General Public License v3.0",
+    "AGPL-3.0": "GNU Affero General Public License v3.0",
+}

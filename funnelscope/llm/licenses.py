@@ -1,10 +1,11 @@
 """Licence statements in documents, by conditional compression.
 
-Word pairs of the usual wordings lead to the places where a text may restate
-one.  A window of about the wording's length around each place, across line
-ends, is confirmed by the words in which it differs.  A passage that restates a
-licence also adds little information to the licence's own wording, so it is
-compressed twice: alone, and with the wording as raw dictionary.
+Word pairs of the usual wordings lead to the blocks of a text that may restate
+one, across line ends.  A block that restates a licence adds little information
+to the licence's own wording.  So every block is compressed alone and with each
+wording as raw dictionary, and the wordings are ranked by the bytes they save.
+From the best one down, a wording wins if the words in which the block differs
+from it confirm it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.llm.license_texts import TEXTS
+from funnelscope.llm.license_texts import TEXTS, TITLES
 
 #: Usual wordings of licence statements, by SPDX identifier.
 STATEMENTS = [
@@ -44,10 +45,13 @@ STATEMENTS = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright "
                 "and related or neighboring rights to this work."),
     *TEXTS,
+    *[(name, f"SPDX-License-Identifier: {name}") for name in TITLES],
+    *[(name, f"Licensed under the terms of the {title}") for name, title in TITLES.items()],
 ]
 #: The share of a statement's words that may differ.
 DIFFERENT = 0.2
 LEAST_REDUCTION = 0.2
+LEVEL = 19
 #: Words that tell one licence from another, besides versions.  They may not differ.
 TELLING = set("""advertising affero apache attribution bsd cc cc0 commons creative general gnu isc lesser library mit
     mozilla nc nd noderivatives noderivs noncommercial sa sharealike""".split())
@@ -80,6 +84,20 @@ class _Wording:
     #: So many words may differ.
     most: int
     compressor: zstandard.ZstdCompressor
+    #: A title counts where it is all that its line says.
+    is_title: bool
+
+
+@lru_cache(maxsize=1)
+def _wordings() -> list[_Wording]:
+    out = []
+    for name, statement, is_title in [*((*s, False) for s in STATEMENTS), *((*t, True) for t in TITLES.items())]:
+        words = _WORD.findall(statement)
+        keys = [_key(w) for w in words]
+        out.append(_Wording(name, words, keys, Counter(keys), int(DIFFERENT * len(words)), zstandard.ZstdCompressor(
+            level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
+                statement.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)), is_title))
+    return out
 
 
 @lru_cache(maxsize=1)
@@ -91,13 +109,8 @@ def _cues() -> dict[tuple[str, str], list[tuple[_Wording, int]]]:
     Versions are left out, so that the pairs show in plainly split text.
     """
     out = defaultdict(list)
-    for name, statement in STATEMENTS:
-        words = _WORD.findall(statement)
-        keys = [_key(w) for w in words]
-        most = int(DIFFERENT * len(words))
-        wording = _Wording(name, words, keys, Counter(keys), most, zstandard.ZstdCompressor(
-            level=19, dict_data=zstandard.ZstdCompressionDict(
-                statement.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+    for wording in _wordings():
+        keys, most = wording.keys, wording.most
         pairs = [(i, pair) for i, pair in enumerate(zip(keys, keys[1:]))
                  if all(k.isalnum() and not (k[0] == "v" and _tells(k)) for k in pair)]
         for at, pair in sorted(pairs, key=lambda x: -len("".join(x[1])))[:2 * most + 1]:
@@ -136,10 +149,16 @@ def _windows(places: set[int], wording: _Wording) -> list[tuple[int, int]]:
     return [(max(0, a - wording.most), b + len(wording.keys) + wording.most) for a, b in [*out, (first, last)]]
 
 
+def ranked(block: bytes) -> list[tuple[int, _Wording]]:
+    """(bytes saved, wording) for every wording, the one that explains most of a block first."""
+    alone = len(zstandard.ZstdCompressor(level=LEVEL).compress(block))
+    return sorted(((alone - len(w.compressor.compress(block)), w) for w in _wordings()), key=lambda x: -x[0])
+
+
 def scan(text: str | None) -> list[tuple[int, int, str, float, list[str]]]:
     """(first line, lines, licence, reduction, differences) of every statement in a text.
 
-    Of overlapping ones the one that explains most words is returned.
+    Of overlapping ones the one whose wording saves most bytes is returned.
     """
     text, cues = text or "", _cues()
     plain = _PLAIN.findall(text.lower())
@@ -152,27 +171,36 @@ def scan(text: str | None) -> list[tuple[int, int, str, float, list[str]]]:
         if pair in cues:
             for wording, at in cues[pair]:
                 places[wording].add(i - at)
-    found, spans = {}, []
-    for wording, starts in places.items():
-        for a, b in _windows(starts, wording):
-            if not (hit := _restated(wording, words[a:b], keys[a:b])):
-                continue
-            start, end, differ = a + hit[0], a + hit[1], hit[2]
-            spans = spans or [m.span() for m in _WORD.finditer(text)]
-            first, last = spans[start][0], _MARKS.match(text, spans[end - 1][1]).end()
-            data = text[first:last].encode("utf-8", "replace")
-            reduction = 1 - len(wording.compressor.compress(data)) / len(
-                zstandard.ZstdCompressor(level=19).compress(data))
-            if reduction >= LEAST_REDUCTION:
-                found[2 * len(differ) - len(wording.keys), -reduction, wording.license, start, end] = (
-                    text.count("\n", 0, first), text.count("\n", first, last) + 1, wording.license, reduction, differ)
-    taken, kept = bytearray(len(words)), []
-    for key in sorted(found):
-        start, end = key[3:]
-        if not any(taken[start:end]):
-            taken[start:end] = b"\1" * (end - start)
-            kept.append((start, found[key]))
-    return [row for _, row in sorted(kept)]
+    # Windows that may restate a wording; those that overlap are one block.
+    windows = sorted(((a, min(b, len(words)), wording) for wording, starts in places.items()
+                      for a, b in _windows(starts, wording)), key=lambda x: x[:2])
+    blocks: list[tuple[int, int, dict]] = []
+    for a, b, wording in windows:
+        start, end, inside = blocks.pop() if blocks and a < blocks[-1][1] else (a, b, defaultdict(list))
+        inside[wording].append((a, b))
+        blocks.append((start, max(end, b), inside))
+    spans, found = [m.span() for m in _WORD.finditer(text)] if blocks else [], []
+    for start, end, inside in blocks:
+        restated = {w: hits for w, own in inside.items() if (hits := [
+            (a + hit[0], a + hit[1], hit[2]) for a, b in own if (hit := _restated(w, words[a:b], keys[a:b]))])}
+        taken = set()
+        for _, wording in ranked(text[spans[start][0]:spans[end - 1][1]].encode("utf-8", "replace")) if restated else ():
+            for first, last, differ in sorted(restated.get(wording, ()), key=lambda hit: len(hit[2])):
+                if not taken.isdisjoint(range(first, last)):
+                    continue
+                a, b = spans[first][0], _MARKS.match(text, spans[last - 1][1]).end()
+                if wording.is_title and _PLAIN.search(
+                        text[text.rfind("\n", 0, a) + 1:a] + text[b:(text + "\n").index("\n", b)]):
+                    continue
+                data = text[a:b].encode("utf-8", "replace")
+                reduction = 1 - len(wording.compressor.compress(data)) / len(
+                    zstandard.ZstdCompressor(level=LEVEL).compress(data))
+                # A few words alone hardly get shorter, but a title is confirmed by its line.
+                if wording.is_title or reduction >= LEAST_REDUCTION:
+                    taken.update(range(first, last))
+                    found.append((first, (text.count("\n", 0, a), text.count("\n", a, b) + 1, wording.license,
+                                          reduction, differ)))
+    return [row for _, row in sorted(found)]
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

@@ -242,3 +242,26 @@ def test_menus_that_change_from_page_to_page_are_template(spark):
     assert sorted((r.page_id, r.text) for r in found) == [
         (i, f"report {chr(97 + i % 26) * (1 + i // 26)} of the day") for i in range(60)]
     assert main_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_short_forms_of_licenses_are_found():
+    """Made-up files around tags, titles and short statements."""
+    found = lambda text: [hit[2] for hit in licenses.scan(text)]
+    assert found("// SPDX-License-Identifier: MIT\nint x;") == ["MIT"]
+    assert found("# SPDX-License-Identifier: GPL-2.0-or-later") == ["GPL-2.0"]
+    assert found("Tool\n\nMIT License\n\nCopyright us") == ["MIT"]
+    assert found("  GNU General Public License v3.0\n") == ["GPL-3.0"]
+    assert found("It is licensed under the terms of the MIT license.") == ["MIT"]
+    assert found("Some people like the MIT License more than others.") == []
+
+
+def test_the_wording_that_saves_most_bytes_wins():
+    """The ranking of whole blocks agrees with compressing every window of the text."""
+    filler = "Rain fell on the harbour while crates of oranges waited there. "
+    for name, statement in licenses.STATEMENTS[:12]:
+        text = filler + statement + " " + filler
+        words = text.split()
+        size = len(statement.split())
+        best = max(((licenses.ranked(" ".join(words[i:i + size]).encode())[0]) for i in range(len(words) - size + 1)),
+                   key=lambda x: x[0])[1]
+        assert [hit[2] for hit in licenses.scan(text)] == [best.license] == [name]
