@@ -67,9 +67,11 @@ def word_weights(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Da
 def memberships(docs: DataFrame, weights: DataFrame, domains: list[str]) -> DataFrame:
     """(doc_id, tokens, p0, p1, ...): each document's tokens and share in each domain."""
     k = range(len(domains))
-    words = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.regexp_count("text", F.lit(_SPACELESS)).alias("single"),
-        F.posexplode(_words(F.col("text"))).alias("place", "word"))
+    # Counted before the words become rows, so that no row carries the whole text.
+    counted = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"),
+        F.regexp_count("text", F.lit(_SPACELESS)).alias("single"))
+    words = counted.select("doc_id", "single", F.posexplode("words").alias("place", "word"))
     known = words.join(F.broadcast(weights), "word", "left")  # at most VOCABULARY rows
     sums = known.groupBy("doc_id").agg(
         (F.count_if(F.col("word") != "") + F.coalesce(F.sum(F.when(F.col("place") == 0, F.col("single"))), F.lit(0)))
