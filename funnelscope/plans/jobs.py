@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import approx as A
 from funnelscope.operators import cleaning as C
-from funnelscope.operators import cohorts
+from funnelscope.operators import cohorts, cube, rolling
 from funnelscope.operators import funnel as FN
 from funnelscope.operators import journeys, payments
 from funnelscope.operators import priority as P
@@ -341,6 +341,18 @@ def payment_order_reconciliation(spark, data_dir):
     return payments.payment_order_reconciliation(_known_events(m), m.table("clean_orders"))
 
 
+def revenue_cube(spark, data_dir):
+    m = model(spark, data_dir)
+    return cube.revenue_cube(m.table("clean_orders"), m.table("clean_users"))
+
+
+def rolling_visitors(spark, data_dir):
+    """Write a summary of each day's visitors, and count every span from the summaries."""
+    raw = load_shop_tables(spark, data_dir)
+    days = rolling.visitor_days(C.drop_orphans(raw.events, raw.users))
+    return rolling.rolling_visitors(runs.default_store(spark, data_dir).write("visitor_days", days))
+
+
 # ---- scripts that write tables --------------------------------------------
 
 def _script(spark, data_dir, script):
