@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from funnelscope import config
 from funnelscope.functions.exact import pct
+from funnelscope.functions.keys import slice_key
+from funnelscope.operators.cleaning import previous_timestamp
 
 PERCENTILES = (25, 50, 75, 90)
 
@@ -24,20 +26,28 @@ def user_sessions(events: DataFrame, gap_seconds: int = config.SESSION_GAP_SECON
     """One row per session: a user's events with gaps of at most `gap_seconds`.
 
     furthest_stage is the last funnel stage that occurs in the session, whatever
-    the order of its events, and NULL when none does.
+    the order of its events, and NULL when none does.  A very active user's
+    events spread over many tasks, one for each short slice of time.
     """
-    # A session window ends where its gap does, and an event at its very end is
-    # outside; one more microsecond lets a gap of exactly gap_seconds pass.
-    session = F.session_window("timestamp", f"{gap_seconds} seconds 1 microsecond")
+    timed = previous_timestamp(events.where("timestamp is not null").select(
+        "user_id", "event_id", "event_name", "timestamp"))
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    timed = timed.withColumn("_slice", slice_key("timestamp", config.USER_SLICE_HOURS)).withColumn(
+        "_starts", (F.col("_prev_ts").isNull() | (F.col("timestamp") > F.col("_prev_ts") + gap)).cast("long"))
+    # Sessions are numbered by the starts so far: those of the user's earlier slices, and those inside the slice.
+    earlier = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = timed.groupBy("user_id", "_slice").agg(F.sum("_starts").alias("_n")).select(
+        "user_id", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("user_id", "_slice").orderBy("timestamp", "event_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     names = F.array(*[F.lit(s) for s in stages])
-    sessions = events.where("timestamp is not null").groupBy("user_id", session).agg(
+    sessions = timed.withColumn("_number", F.sum("_starts").over(inside)).join(slices, ["user_id", "_slice"]).groupBy(
+        "user_id", (F.col("_before") + F.col("_number")).alias("session_number")).agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("event_count"),
         F.max(F.array_position(names, F.col("event_name"))).alias("_stage"))
-    order = Window.partitionBy("user_id").orderBy("session_start")
     return sessions.select(
-        "user_id", F.row_number().over(order).cast("long").alias("session_number"),
-        "session_start", "session_end", "event_count",
+        "user_id", "session_number", "session_start", "session_end", "event_count",
         F.when(F.col("_stage") > 0, F.get(names, F.col("_stage").cast("int") - 1)).alias("furthest_stage"))
 
 

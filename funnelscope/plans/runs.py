@@ -11,7 +11,7 @@ complete version yet and is written again.
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +48,14 @@ STORE_TAG_CONF = "spark.funnelscope.storeTag"
 
 
 def _code_fingerprint() -> str:
-    """A short hash of this package's source, so that changed code gets a new store."""
-    digest = hashlib.sha1()
-    for file in sorted(Path(__file__).parents[1].rglob("*.py")):
+    """A short hash of the code behind the stored tables, so that changed code gets a new store.
+
+    Read as package resources, which also works where the package lies in an archive.
+    """
+    digest, package = hashlib.sha1(), resources.files("funnelscope")
+    parts = [package.joinpath(name) for name in ("functions", "operators", "plans", "sources")]
+    files = [f for part in parts for f in part.iterdir() if f.name.endswith(".py")]
+    for file in [package.joinpath("config.py"), *sorted(files, key=str)]:
         digest.update(file.read_bytes())
     return digest.hexdigest()[:8]
 

@@ -1,8 +1,13 @@
 """Stored tables: keyed by their input files, replaced without disturbing readers."""
 
 import os
+import subprocess
+import sys
 import tempfile
+import zipfile
+from pathlib import Path
 
+from funnelscope.plans import runs
 from funnelscope.sources.store import TableStore, inputs_fingerprint, new_version
 
 
@@ -36,3 +41,14 @@ def test_readers_survive_a_rewrite_and_a_stopped_one(spark):
     os.makedirs(stopped)
     assert store.read("t").count() == 5
     assert store.write("t", spark.range(7)).count() == store.read("t").count() == 7
+
+
+def test_the_code_hash_is_the_same_from_an_archive(tmp_path):
+    package = Path(runs.__file__).parents[2]
+    with zipfile.ZipFile(tmp_path / "code.zip", "w") as archive:
+        for file in sorted((package / "funnelscope").rglob("*.py"), reverse=True):
+            archive.write(file, file.relative_to(package))
+    code = "from funnelscope.plans import runs; print(runs.__file__, runs._code_fingerprint())"
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=tmp_path,
+                           env={**os.environ, "PYTHONPATH": str(tmp_path / "code.zip")}).stdout.split()
+    assert "code.zip" in found[0] and found[1] == runs._code_fingerprint()
