@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEGMENT_CHARS = 512
+#: A segment that edits made longer than so many is cut again.
+MOST_SEGMENTS = 4
 #: How byte-level encoders of this family split text into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
@@ -61,23 +63,27 @@ class TokenTree:
 
     @staticmethod
     def build(text: str, encoder: tiktoken.Encoding) -> "TokenTree":
-        chars, start = [], 0
+        return TokenTree._of(TokenTree._leaves(text, encoder))
+
+    @staticmethod
+    def _leaves(text: str, encoder: tiktoken.Encoding) -> list[tuple[int, int]]:
+        """(characters, tokens) of the segments of a text."""
+        out, start = [], 0
         while len(text) - start > SEGMENT_CHARS:
             cut = _CUT.search(text, start + SEGMENT_CHARS)
             if not cut:
                 break
-            chars.append(cut.start() - start)
+            out.append((cut.start() - start, len(encoder.encode_ordinary(text[start:cut.start()]))))
             start = cut.start()
-        chars.append(len(text) - start)
-        segments, at = [], 0
-        for size in chars:
-            segments.append(text[at:at + size])
-            at += size
-        n = len(chars)
-        sums = [0] * n + [len(encoder.encode_ordinary(s)) for s in segments]
+        return [*out, (len(text) - start, len(encoder.encode_ordinary(text[start:])))]
+
+    @staticmethod
+    def _of(leaves: list[tuple[int, int]]) -> "TokenTree":
+        n = len(leaves)
+        sums = [0] * n + [tokens for _, tokens in leaves]
         for i in range(n - 1, 0, -1):
             sums[i] = sums[2 * i] + sums[2 * i + 1]
-        return TokenTree(chars, sums)
+        return TokenTree([chars for chars, _ in leaves], sums)
 
     @property
     def tokens(self) -> int:
@@ -108,10 +114,18 @@ class TokenTree:
                 kept[-1] = _Part(kept[-1].first, part.last, kept[-1].text + part.text, True)
             else:
                 kept.append(part)
-        encoded = 0
+        encoded = sum(len(part.text) for part in kept if part.new)
+        if any(part.new and len(part.text) > MOST_SEGMENTS * SEGMENT_CHARS for part in kept):
+            # A segment has grown so much that later edits would encode a lot: cut it, and sum up anew.
+            leaves, n = [], len(self.chars)
+            for part in kept:
+                leaves += self._leaves(part.text, encoder) if part.new else [
+                    (self.chars[part.first], self.sums[n + part.first])]
+            whole = self._of(leaves)
+            self.chars, self.sums = whole.chars, whole.sums
+            return "".join(part.text for part in kept), encoded
         for part in kept:
             if part.new:
-                encoded += len(part.text)
                 self._set(part.first, part.last, len(part.text), len(encoder.encode_ordinary(part.text)))
         return "".join(part.text for part in kept), encoded
 

@@ -50,6 +50,17 @@ def test_an_edit_encodes_only_its_surroundings(spark, ranks):
     assert token_trees.apply_edits(again, ranks).first().tokens_before == first.tokens
 
 
+def test_a_grown_segment_is_cut_again(ranks):
+    encoder = token_trees.encoding(ranks)
+    text = "some plain words in a row " * 100
+    tree = token_trees.TokenTree.build(text, encoder)
+    text, encoded = tree.edited(text, [(500, 500, " more words" * 30_000)], encoder)
+    assert encoded >= 330_000
+    text, encoded = tree.edited(text, [(100_000, 100_001, "x")], encoder)
+    assert encoded < 3 * token_trees.SEGMENT_CHARS
+    assert tree.tokens == len(encoder.encode_ordinary(text)) and sum(tree.chars) == len(text)
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
