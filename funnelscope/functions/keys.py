@@ -28,6 +28,13 @@ def slice_key(ts, hours: int) -> Column:
     return F.coalesce(key, F.lit(2**62))
 
 
+def micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the wall-clock time ts."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    since = (ts - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second")
+    return (since.cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
 def month_start(ts) -> Column:
     """First day of the calendar month of ts, as a date."""
     ts = F.col(ts) if isinstance(ts, str) else ts

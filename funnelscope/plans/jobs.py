@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import approx as A
 from funnelscope.operators import cleaning as C
-from funnelscope.operators import cohorts, cube, rolling
+from funnelscope.operators import attribution, cohorts, cube, intervals, patterns, rolling, survival
 from funnelscope.operators import funnel as FN
 from funnelscope.operators import journeys, payments
 from funnelscope.operators import priority as P
@@ -353,6 +353,27 @@ def rolling_visitors(spark, data_dir):
     return rolling.rolling_visitors(runs.default_store(spark, data_dir).write("visitor_days", days))
 
 
+def give_up_paths(spark, data_dir):
+    return patterns.give_up_paths(model(spark, data_dir).table("user_paths"))
+
+
+def product_association_rules(spark, data_dir):
+    return patterns.product_association_rules(_known_events(model(spark, data_dir)))
+
+
+def payment_curve_by_source(spark, data_dir):
+    m = model(spark, data_dir)
+    return survival.payment_curve_by_source(_known_events(m), m.table("clean_users"))
+
+
+def step_contribution(spark, data_dir):
+    return attribution.step_contribution(model(spark, data_dir).table("user_paths"))
+
+
+def segment_difference_intervals(spark, data_dir):
+    return intervals.segment_difference_intervals(model(spark, data_dir).table("segment_user_funnel"))
+
+
 # ---- scripts that write tables --------------------------------------------
 
 def _script(spark, data_dir, script):
@@ -403,6 +424,10 @@ def root_cause_run(spark, data_dir):
     return runs.root_causes(deep_model(spark, data_dir), runs.default_store(spark, data_dir))
 
 
+def bot_traffic_run(spark, data_dir):
+    return runs.bot_traffic(model(spark, data_dir).table("clean_events"), runs.default_store(spark, data_dir))
+
+
 def materialize_clean_events(spark, data_dir):
     raw = load_shop_tables(spark, data_dir)
     return runs.materialize_clean_events(ShopModel(raw).table("clean_events"),

@@ -19,6 +19,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from funnelscope import __version__
 from funnelscope.functions.keys import month_start
+from funnelscope.operators import activity
+from funnelscope.operators import funnel as FN
 from funnelscope.operators import rejected as rej
 from funnelscope.operators import root_causes as rc
 from funnelscope.operators import synth as G
@@ -145,6 +147,21 @@ def root_causes(model: ShopModel, store: TableStore) -> DataFrame:
     return store.write("root_causes/summary", first)
 
 
+def bot_traffic(events_clean: DataFrame, store: TableStore) -> DataFrame:
+    """Set aside the events of overactive accounts, and measure the funnel without them.
+
+    Writes the accounts, their events, all other events and the stage metrics
+    over those, and returns the accounts.
+    """
+    events = store.write("bot_traffic/clean_events", events_clean)
+    users = store.write("bot_traffic/users", activity.overactive_users(
+        store.write("bot_traffic/busiest_spans", activity.busiest_spans(events))))
+    store.write("bot_traffic/events", events.join(users, "user_id", "left_semi"))
+    people = store.write("bot_traffic/remaining_events", events.join(users, "user_id", "left_anti"))
+    store.write("bot_traffic/funnel_stage_metrics", FN.funnel_stage_metrics(people))
+    return users
+
+
 def materialize_clean_events(events_clean: DataFrame, store: TableStore,
                              name: str = "clean_events_by_month") -> DataFrame:
     """Write clean events partitioned by event month; rows per partition.

@@ -13,6 +13,9 @@ ordering, not by arrival.
   Every `compact_every` batches the sink is rewritten without the losers.
 * `monthly_revenue` sums the order sink per month, so a replaced order moves its
   amount with it.
+* `cart_reminder_feed` plans each user's cart reminders anew whenever events of the
+  user arrive.  A reminder falls due when the newest event of anybody passes its
+  time, so it needs no further event of its user.
 * `funnel_stage_feed` keeps exact distinct users per stage with Spark's state
   store: (stage, user) pairs are deduplicated in state, then counted.  The
   state holds at most one entry per user and stage.
@@ -28,6 +31,7 @@ from pyspark.sql.types import StructType
 from funnelscope import config
 from funnelscope.functions.keys import month_start
 from funnelscope.operators import incremental as inc
+from funnelscope.operators.carts import cart_reminders
 from funnelscope.sources.store import latest_version, new_version
 
 
@@ -107,3 +111,36 @@ def funnel_stage_feed(spark: SparkSession, events: DataFrame, users_clean: DataF
 def read_stage_users(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, sink)).select(
         "stage", F.col("users_at_stage").cast("long"))
+
+
+def cart_reminder_feed(spark: SparkSession, events: DataFrame, users_clean: DataFrame,
+                       sink: str, checkpoint: str, available_now: bool = True,
+                       compact_every: int = 100) -> StreamingQuery:
+    """Keep under `sink` the events so far and the cart reminders planned from them.
+
+    Each micro-batch adds one row per user in it, with all reminders of that user,
+    and the row of the latest batch counts.  So a late event can change or
+    withdraw a reminder, and a batch replayed after a restart changes nothing.
+    """
+    def plan(batch: DataFrame, batch_id: int) -> None:
+        inc.merge_events(spark, f"{sink}/events", batch, users_clean)
+        if (batch_id + 1) % compact_every == 0:
+            inc.compact(spark, f"{sink}/events", inc.EVENTS)
+        history = inc.read_deduped_events(spark, f"{sink}/events").join(
+            batch.select("user_id"), "user_id", "left_semi")
+        reminders = cart_reminders(history).groupBy("user_id").agg(
+            F.collect_list(F.struct("remind_at", "products")).alias("reminders"))
+        latest = history.groupBy("user_id").agg(F.max("timestamp").alias("latest"))
+        latest.join(reminders, "user_id", "left").withColumn("batch", F.lit(batch_id)).write.mode(
+            "append").parquet(f"{sink}/reminders")
+
+    return _start(events, plan, checkpoint, available_now)
+
+
+def read_cart_reminders(spark: SparkSession, sink: str) -> DataFrame:
+    """The reminders due by the newest event: (user_id, remind_at, products)."""
+    planned = spark.read.parquet(f"{sink}/reminders")
+    newest = planned.agg(F.max("latest").alias("now"))  # a single row
+    current = planned.groupBy("user_id").agg(F.max(F.struct("batch", "reminders")).alias("last"))
+    return current.select("user_id", F.inline("last.reminders")).crossJoin(F.broadcast(newest)).where(
+        "remind_at <= now").drop("now")
