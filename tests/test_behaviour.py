@@ -99,6 +99,8 @@ def test_give_up_paths_equal_brute_force(spark):
 
 def test_product_rules_equal_brute_force(spark):
     baskets = {f"u{i}": {f"p{j}" for j in range(1, 7) if (i * j + i) % 5 < 2} for i in range(24)}
+    # One basket holds everything, and much that only one other user looked at.
+    baskets |= {"everything": {f"p{j}" for j in range(1, 300)}, "other": {f"p{j}" for j in range(200, 210)}}
     events = [(u, name, p) for u, ps in baskets.items() for p in ps for name in ("product_view", "add_to_cart")]
     events += [("u0", "product_view", "UNKNOWN_PRODUCT"), ("u1", "wishlist_add", "p1")]
     table = spark.createDataFrame(events, "user_id string, event_name string, product_id string")
@@ -108,7 +110,7 @@ def test_product_rules_equal_brute_force(spark):
         return sum(items <= b for b in full)
 
     expected = {}
-    products = sorted(set().union(*full))
+    products = sorted(p for p in set().union(*full) if holding({p}) >= 3)
     for size in range(2, len(products) + 1):
         for items in map(set, combinations(products, size)):
             if holding(items) >= 3:
