@@ -37,12 +37,12 @@ KINDS: dict[str, tuple[Callable, Callable]] = {
     "sum": (F.sum, _sum), "product": (F.product, _product), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
-def running(df: DataFrame, keys: list[str], place: str, width: int, backwards: bool = False,
+def running(df: DataFrame, keys: list[str], place: str, width: int | Column, backwards: bool = False,
             then_by: tuple[str, ...] = (), **gathered: Gather) -> DataFrame:
     """Add one column per `gathered` entry: its values over the rows up to this one.
 
     Rows of equal `keys` are ordered by the integer column `place`, and by
-    `then_by` where that ties; `backwards` gathers from the end instead.  Keys
+    `then_by` where that ties; `width` is how much of it a slice covers; `backwards` gathers from the end instead.  Keys
     and places must not be NULL.  A sum over no rows is 0, a product 1, others NULL.
     """
     order = [place, *then_by]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for cart reminders, payment curves and overactive accounts."""
+"""Reference SQL (DuckDB) for cart reminders, payment curves, overactive accounts, outages and customer scores."""
 
 from funnelscope.operators.cleaning_sql import CLEAN_TABLES
 from funnelscope.operators.sql_text import pct, with_ctes
@@ -53,3 +53,24 @@ FROM peaks
 WHERE peak_events > 3 * (SELECT min(peak_events) FROM (
   SELECT peak_events, count(*) OVER (ORDER BY peak_events) AS upto, count(*) OVER () AS n FROM peaks)
   WHERE upto * 100 >= n * 99)""")
+
+PAYMENT_OUTAGES = with_ctes(*CLEAN_TABLES, select="""
+SELECT arg_min(order_id, (order_timestamp, order_id)) AS first_order_id, min(order_timestamp) AS started_at,
+       max(order_timestamp) AS ended_at, count(*) AS failed_orders, count(DISTINCT user_id) AS users,
+       CAST(sum(order_amount) AS DECIMAL(20,2)) AS revenue_lost
+FROM (SELECT *, count(*) FILTER (WHERE payment_status = 'success') OVER (
+               ORDER BY order_timestamp, order_id) AS successes
+      FROM clean_orders WHERE order_timestamp IS NOT NULL AND payment_status IN ('success', 'failed'))
+WHERE payment_status = 'failed' GROUP BY successes HAVING count(*) >= 3""")
+
+
+def _score(column: str) -> str:
+    return f"CAST(1 + 5 * (rank() OVER (ORDER BY {column} ASC NULLS FIRST) - 1) // count(*) OVER () AS INTEGER)"
+
+
+CUSTOMER_VALUE_SCORES = with_ctes(*CLEAN_TABLES, select=f"""
+SELECT *, {_score('last_order_at')} AS recency_score, {_score('orders')} AS frequency_score,
+       {_score('revenue')} AS value_score
+FROM (SELECT user_id, max(order_timestamp) AS last_order_at, count(*) AS orders,
+             CAST(sum(order_amount) AS DECIMAL(20,2)) AS revenue
+      FROM clean_orders WHERE payment_status = 'success' GROUP BY user_id)""")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope import config
+from funnelscope.functions.keys import micros
+from funnelscope.functions.running import Gather, running
 
 
 def failed_payment_recovery(orders: DataFrame, orders_clean: DataFrame) -> DataFrame:
@@ -57,3 +59,24 @@ def payment_order_reconciliation(events: DataFrame, orders_clean: DataFrame) ->
     return every.join(found, "match_status", "left").select(
         "match_status", *[F.coalesce(c, zero).cast("long").alias(c) for c in ("users", "payment_events", "orders")],
         F.coalesce("revenue", zero).cast("decimal(20,2)").alias("revenue"))
+
+
+def payment_outages(orders_clean: DataFrame, fewest_orders: int = 3) -> DataFrame:
+    """Unbroken runs of at least `fewest_orders` failed orders over the whole shop, by time and order_id.
+
+    Failed orders with the same last success before them form a run.  The last
+    success is carried from hour to hour, so no task sorts all orders.
+    """
+    known = orders_clean.where(
+        F.col("order_timestamp").isNotNull() & F.col("payment_status").isin(config.SUCCESS, config.FAILED))
+    place = F.struct("order_timestamp", "order_id")
+    ordered = running(known.withColumn("_at", micros("order_timestamp")), [], "_at", 3_600_000_000,
+                      then_by=("order_id",),
+                      last_paid=Gather(F.when(F.col("payment_status") == config.SUCCESS, place), "max"))
+    return ordered.where(F.col("payment_status") == config.FAILED).groupBy("last_paid").agg(
+        F.min(place).alias("first"), F.max("order_timestamp").alias("ended_at"),
+        F.count(F.lit(1)).alias("failed_orders"), F.count_distinct("user_id").alias("users"),
+        F.sum("order_amount").cast("decimal(20,2)").alias("revenue_lost")).where(
+        F.col("failed_orders") >= fewest_orders).select(
+        F.col("first.order_id").alias("first_order_id"), F.col("first.order_timestamp").alias("started_at"),
+        "ended_at", "failed_orders", "users", "revenue_lost")

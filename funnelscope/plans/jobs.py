@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import approx as A
 from funnelscope.operators import cleaning as C
-from funnelscope.operators import attribution, cohorts, cube, intervals, patterns, rolling, survival
+from funnelscope.operators import attribution, cohorts, cube, customers, intervals, patterns, rolling, survival
 from funnelscope.operators import funnel as FN
 from funnelscope.operators import journeys, payments
 from funnelscope.operators import priority as P
@@ -353,6 +353,14 @@ def rolling_visitors(spark, data_dir):
     return rolling.rolling_visitors(runs.default_store(spark, data_dir).write("visitor_days", days))
 
 
+def payment_outages(spark, data_dir):
+    return payments.payment_outages(model(spark, data_dir).table("clean_orders"))
+
+
+def customer_value_scores(spark, data_dir):
+    return customers.customer_value_scores(model(spark, data_dir).table("clean_orders"))
+
+
 def give_up_paths(spark, data_dir):
     return patterns.give_up_paths(model(spark, data_dir).table("user_paths"))
 
