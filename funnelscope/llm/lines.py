@@ -11,6 +11,11 @@ not hold stays without a look at the reference table.  Adding documents puts
 newly shared keys into the filters; deleting documents takes keys out again
 once fewer than two documents hold them, which restores the lines that were
 dropped because of the deleted ones.
+
+A change writes its own references only, as additions and removals beside the
+first table.  They are merged into one table once they are half as many as its
+rows, and the shards are cut anew once they should be twice as many, so the
+total written stays in proportion to what changed.
 """
 
 from __future__ import annotations
@@ -96,43 +101,79 @@ def _change_filters(filters: DataFrame, changes: DataFrame, shards: int) -> Data
         changes.select("key", "added", _shard(shards)).groupBy("shard")).applyInArrow(run, FILTER_ROW)
 
 
+def _wanted_shards(shared: int) -> int:
+    return min(MOST_SHARDS, 1 + shared // KEYS_PER_SHARD)
+
+
+def _current(base: DataFrame, changes) -> DataFrame:
+    """(key, doc_id) of the base with all changes applied."""
+    if not changes:
+        return base
+    signed = base.distinct().withColumn("added", F.lit(1))
+    for change in changes:
+        signed = signed.union(change.select("key", "doc_id", "added"))
+    return signed.groupBy("key", "doc_id").agg(F.sum("added").alias("n")).where("n > 0").drop("n")
+
+
 @dataclass(frozen=True)
 class LineIndex:
-    """References of all indexed documents, and the filters over their shared keys."""
+    """References of all indexed documents, and the filters over their shared keys.
 
-    references: DataFrame
+    `base` holds (key, doc_id), and each table of `changes` also `added`: 1 for a
+    reference that came after the base was written, and -1 for one that went.
+    """
+
+    base: DataFrame
     filters: DataFrame
     shards: int
+    shared: int
+    changes: tuple[DataFrame, ...] = ()
 
     @staticmethod
     def build(docs: DataFrame) -> "LineIndex":
-        references = stored(line_references(docs), "line-references")
+        return LineIndex._over(stored(line_references(docs), "line-references"))
+
+    @staticmethod
+    def _over(references: DataFrame) -> "LineIndex":
+        """A new index over stored references."""
         shared = stored(shared_keys(references), "shared-lines")
-        shards = min(MOST_SHARDS, 1 + shared.count() // KEYS_PER_SHARD)
-        none = docs.sparkSession.createDataFrame([], FILTER_ROW)
+        count = shared.count()
+        shards = _wanted_shards(count)
+        none = references.sparkSession.createDataFrame([], FILTER_ROW)
         filters = _change_filters(none, shared.select("key", F.lit(True).alias("added")), shards)
-        return LineIndex(references, stored(filters, "line-filters"), shards)
-
-    def _moved_to(self, references: DataFrame, touched: DataFrame) -> "LineIndex":
-        """The index over new references, of which only `touched` keys changed."""
-        references, touched = stored(references, "line-references"), touched.select("key").distinct()
-        before = shared_keys(self.references.join(touched, "key", "left_semi")).select("key")
-        after = shared_keys(references.join(touched, "key", "left_semi")).select("key")
-        changes = (after.join(before, "key", "left_anti").withColumn("added", F.lit(True))
-                   .union(before.join(after, "key", "left_anti").withColumn("added", F.lit(False))))
-        filters = _change_filters(self.filters, changes, self.shards)
-        return LineIndex(references, stored(filters, "line-filters"), self.shards)
+        return LineIndex(references, stored(filters, "line-filters"), shards, count)
+
+    @property
+    def references(self) -> DataFrame:
+        """(key, doc_id) of all documents that are indexed now."""
+        return _current(self.base, self.changes)
+
+    def _changed(self, change: DataFrame) -> "LineIndex":
+        """The index after one more table of changes (key, doc_id, added)."""
+        changes = (*self.changes, change)
+        if 2 * sum(c.count() for c in changes) > self.base.count():
+            return LineIndex._over(stored(_current(self.base, changes), "line-references"))
+        touched = stored(change.select("key").distinct(), "touched-lines")
+        base, *others = [t.join(touched, "key", "left_semi") for t in (self.base, *changes)]
+        before = shared_keys(_current(base, others[:-1])).select("key")
+        after = shared_keys(_current(base, others)).select("key")
+        moved = stored(after.join(before, "key", "left_anti").withColumn("added", F.lit(True))
+                       .union(before.join(after, "key", "left_anti").withColumn("added", F.lit(False))),
+                       "changed-lines")
+        shared = self.shared + moved.select(F.coalesce(F.sum(F.when(F.col("added"), 1).otherwise(-1)), F.lit(0))).first()[0]
+        if _wanted_shards(shared) >= 2 * self.shards:
+            return LineIndex._over(stored(_current(self.base, changes), "line-references"))
+        filters = _change_filters(self.filters, moved, self.shards)
+        return LineIndex(self.base, stored(filters, "line-filters"), self.shards, shared, changes)
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Index more documents; their ids must be new."""
-        more = stored(line_references(docs), "new-line-references")
-        return self._moved_to(self.references.union(more), more)
+        return self._changed(stored(line_references(docs).distinct().withColumn("added", F.lit(1)), "new-line-references"))
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Forget the documents of doc_ids (doc_id)."""
         gone = self.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-        kept = self.references.join(doc_ids.select("doc_id"), "doc_id", "left_anti")
-        return self._moved_to(kept.select("key", "doc_id"), gone)
+        return self._changed(stored(gone.select("key", "doc_id", F.lit(-1).alias("added")).distinct(), "gone-line-references"))
 
     def _maybe_shared(self) -> DataFrame:
         """References whose key the filters hold.

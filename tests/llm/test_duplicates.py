@@ -70,6 +70,26 @@ def test_inserted_and_deleted_documents_leave_the_index_as_if_built_anew(spark):
     assert cleaned(shrunk.clean(frame(left))) == expected_lines(left)
 
 
+def test_small_changes_write_little_and_shards_grow(spark, monkeypatch):
+    """Every twentieth document comes later, in two parts; the first part goes again and comes back."""
+    monkeypatch.setattr(lines, "KEYS_PER_SHARD", 20)
+    rows = invented_docs(n=400)
+    frame = lambda part: spark.createDataFrame(part, SCHEMA)
+    late = rows[::20]
+    early = [r for r in rows if r not in late]
+    built = lines.LineIndex.build(frame(early))
+    grown = built.insert(frame(late[:10])).insert(frame(late[10:]))
+    assert grown.base is built.base and len(grown.changes) == 2
+    assert sum(c.count() for c in grown.changes) < 0.1 * built.base.count()
+    assert cleaned(grown.clean(frame(rows))) == expected_lines(rows)
+    gone = grown.delete(spark.createDataFrame([(r[0],) for r in late[:10]], "doc_id long"))
+    assert gone.base is built.base
+    assert cleaned(gone.insert(frame(late[:10])).clean(frame(rows))) == expected_lines(rows)
+
+    small = lines.LineIndex.build(frame(rows[:2]))
+    assert small.shards == 1 and small.insert(frame(rows[2:])).shards > 1
+
+
 def test_cuckoo_filter_never_loses_a_key():
     rng = np.random.default_rng(0)
     keys = np.frombuffer(rng.bytes(16 * 5000), dtype="V16")
