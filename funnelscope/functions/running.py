@@ -44,6 +44,7 @@ def running(df: DataFrame, keys: list[str], place: str, width: int | Column, bac
     Rows of equal `keys` are ordered by the integer column `place`, and by
     `then_by` where that ties; `width` is how much of it a slice covers; `backwards` gathers from the end instead.  Keys
     and places must not be NULL.  A sum over no rows is 0, a product 1, others NULL.
+    df is read twice, so write it first where it takes long to work out.
     """
     order = [place, *then_by]
     by = [F.desc(c) for c in order] if backwards else [F.asc(c) for c in order]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.running import Gather, running
+from funnelscope.sources.store import written_once
 
 PAYMENT = "payment"
 SCHEMA = ("event_name string, journeys long, payment_rate double, rate_without double, "
@@ -67,7 +68,8 @@ def step_contribution(user_paths: DataFrame, most_names: int = 2_000) -> DataFra
     events; more than `most_names` of them raise an error.
     """
     spark = user_paths.sparkSession
-    paths = user_paths.select("user_id", F.filter("steps_taken", lambda s: s.isNotNull()).alias("steps"))
+    paths = written_once(user_paths.select(
+        "user_id", F.filter("steps_taken", lambda s: s.isNotNull()).alias("steps")))
     journeys = journeys_with(paths).where(F.col("event_name") != PAYMENT).limit(most_names + 1).collect()
     if len(journeys) > most_names:
         raise ValueError(f"more than {most_names} distinct event names")

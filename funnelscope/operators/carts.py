@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelscope import config
 from funnelscope.functions.keys import micros
 from funnelscope.functions.running import Gather, running
+from funnelscope.sources.store import written_once
 
 WIDTH = config.USER_SLICE_HOURS * 3_600_000_000
 CART_EVENTS = ("add_to_cart", "remove_from_cart", "payment")
@@ -30,8 +31,8 @@ def cart_reminders(events: DataFrame, wait_hours: int = 24) -> DataFrame:
         return F.when(F.col("event_name") == name, F.col("timestamp"))
 
     wait = F.expr(f"INTERVAL {int(wait_hours)} HOURS")
-    steps = events.where(F.col("event_name").isin(*CART_EVENTS) & F.col("timestamp").isNotNull()).select(
-        "user_id", "event_name", "timestamp", "product_id", micros("timestamp").alias("_at"))
+    steps = written_once(events.where(F.col("event_name").isin(*CART_EVENTS) & F.col("timestamp").isNotNull()).select(
+        "user_id", "event_name", "timestamp", "product_id", micros("timestamp").alias("_at")))
     steps = running(steps, ["user_id"], "_at", WIDTH, backwards=True,
                     paid_at=Gather(at("payment"), "min"),
                     next_added_at=Gather(at("add_to_cart"), "min", same_place=False))
@@ -41,7 +42,7 @@ def cart_reminders(events: DataFrame, wait_hours: int = 24) -> DataFrame:
     due = F.col("timestamp") + wait
     quiet = F.when((F.col("next_added_at").isNull() | (F.col("next_added_at") > due))
                    & (F.col("paid_at").isNull() | (F.col("paid_at") > due)), due)
-    added = running(steps.where("event_name = 'add_to_cart'"), ["user_id"], "_at", WIDTH, backwards=True,
+    added = running(written_once(steps.where("event_name = 'add_to_cart'")), ["user_id"], "_at", WIDTH, backwards=True,
                     remind_at=Gather(quiet, "min"))
     held = added.where("remind_at is not null and (paid_at is null or remind_at < paid_at) "
                        "and (removed_at is null or removed_at > remind_at)")

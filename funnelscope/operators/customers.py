@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelscope import config
 from funnelscope.functions.keys import micros
 from funnelscope.functions.running import Gather, running
+from funnelscope.sources.store import written_once
 
 SCORES = 5
 
@@ -28,9 +29,9 @@ def customer_value_scores(orders_clean: DataFrame) -> DataFrame:
     counted per distinct value, which gives the four values where each score goes
     up; every buyer is then compared with those, so buyers are never sorted.
     """
-    buyers = orders_clean.where(F.col("payment_status") == config.SUCCESS).groupBy("user_id").agg(
+    buyers = written_once(orders_clean.where(F.col("payment_status") == config.SUCCESS).groupBy("user_id").agg(
         F.max("order_timestamp").alias("last_order_at"), F.count(F.lit(1)).alias("orders"),
-        F.sum("order_amount").cast("decimal(20,2)").alias("revenue"))
+        F.sum("order_amount").cast("decimal(20,2)").alias("revenue")))
     measures = _rated()
     rated = F.explode(F.array(*[F.struct(F.lit(score).alias("score"), value.alias("value"), F.lit(width).cast(
         "long").alias("width")) for score, (value, width) in measures.items()]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelscope import config
 from funnelscope.functions.keys import micros
 from funnelscope.functions.running import Gather, running
+from funnelscope.sources.store import written_once
 
 
 def failed_payment_recovery(orders: DataFrame, orders_clean: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def payment_outages(orders_clean: DataFrame, fewest_orders: int = 3) -> DataFram
     known = orders_clean.where(
         F.col("order_timestamp").isNotNull() & F.col("payment_status").isin(config.SUCCESS, config.FAILED))
     place = F.struct("order_timestamp", "order_id")
-    ordered = running(known.withColumn("_at", micros("order_timestamp")), [], "_at", 3_600_000_000,
+    ordered = running(written_once(known.withColumn("_at", micros("order_timestamp"))), [], "_at", 3_600_000_000,
                       then_by=("order_id",),
                       last_paid=Gather(F.when(F.col("payment_status") == config.SUCCESS, place), "max"))
     return ordered.where(F.col("payment_status") == config.FAILED).groupBy("last_paid").agg(

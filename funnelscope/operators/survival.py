@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.running import Gather, running
+from funnelscope.sources.store import written_once
 
 
 def payment_curve_by_source(events: DataFrame, users_clean: DataFrame) -> DataFrame:
@@ -26,9 +27,9 @@ def payment_curve_by_source(events: DataFrame, users_clean: DataFrame) -> DataFr
         users_clean.select("user_id", "traffic_source"), "user_id").select(
         "traffic_source", F.col("paid_at").isNotNull().cast("long").alias("paid"),
         F.expr("cast(cast(coalesce(paid_at, end) - visited as interval second) as decimal(20,6))").alias("seconds"))
-    times = followed.groupBy("traffic_source", "seconds").agg(
+    times = written_once(followed.groupBy("traffic_source", "seconds").agg(
         F.sum("paid").alias("paid"), F.count(F.lit(1)).alias("users")).withColumn(
-        "_at", (F.col("seconds") * 1_000_000).cast("long"))
+        "_at", (F.col("seconds") * 1_000_000).cast("long")))
     times = running(times, ["traffic_source"], "_at", 1_000_000, backwards=True, at_risk=Gather(F.col("users")))
     curve = running(times.where("paid > 0"), ["traffic_source"], "_at", 1_000_000,
                     unpaid_share=Gather(1 - F.col("paid") / F.col("at_risk"), "product"))

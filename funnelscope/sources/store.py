@@ -72,6 +72,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """df as a checkpoint in the shared folder, for steps that read it several times."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def inputs_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short hash of the files under the paths: names, sizes and change times.
 
