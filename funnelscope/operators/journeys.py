@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelscope import config
 from funnelscope.functions.exact import pct
-from funnelscope.functions.keys import slice_key
-from funnelscope.operators.cleaning import previous_timestamp
+from funnelscope.operators.cleaning import with_slice
 
 PERCENTILES = (25, 50, 75, 90)
 
@@ -27,25 +26,32 @@ def user_sessions(events: DataFrame, gap_seconds: int = config.SESSION_GAP_SECON
 
     furthest_stage is the last funnel stage that occurs in the session, whatever
     the order of its events, and NULL when none does.  A very active user's
-    events spread over many tasks, one for each short slice of time.
+    events spread over many tasks, one for each short slice of time: each slice
+    is cut into stretches without a long gap, and only these are put together
+    per user.  Their number is bounded by time, however many events there are.
     """
-    timed = previous_timestamp(events.where("timestamp is not null").select(
-        "user_id", "event_id", "event_name", "timestamp"))
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    timed = timed.withColumn("_slice", slice_key("timestamp", config.USER_SLICE_HOURS)).withColumn(
-        "_starts", (F.col("_prev_ts").isNull() | (F.col("timestamp") > F.col("_prev_ts") + gap)).cast("long"))
-    # Sessions are numbered by the starts so far: those of the user's earlier slices, and those inside the slice.
-    earlier = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = timed.groupBy("user_id", "_slice").agg(F.sum("_starts").alias("_n")).select(
-        "user_id", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("user_id", "_slice").orderBy("timestamp", "event_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    timed = events.where("timestamp is not null")
+    timed = (timed if "_slice" in events.columns else with_slice(timed)).select(
+        "user_id", "_slice", "event_name", "timestamp")
+
+    def begins(previous: Column, start: str) -> Column:
+        return (previous.isNull() | (F.col(start) > previous + gap)).cast("long")
+
+    inside = Window.partitionBy("user_id", "_slice").orderBy("timestamp")
     names = F.array(*[F.lit(s) for s in stages])
-    sessions = timed.withColumn("_number", F.sum("_starts").over(inside)).join(slices, ["user_id", "_slice"]).groupBy(
-        "user_id", (F.col("_before") + F.col("_number")).alias("session_number")).agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.max(F.array_position(names, F.col("event_name"))).alias("_stage"))
+    stretches = (timed.withColumn("_begins", begins(F.lag("timestamp").over(inside), "timestamp"))
+                 .withColumn("_stretch", F.sum("_begins").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("user_id", "_slice", "_stretch").agg(
+                     F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"),
+                     F.count(F.lit(1)).alias("_events"),
+                     F.max(F.array_position(names, F.col("event_name"))).alias("_stage")))
+    by_user = Window.partitionBy("user_id").orderBy("_start")
+    sessions = (stretches.withColumn("_begins", begins(F.lag("_end").over(by_user), "_start"))
+                .withColumn("session_number", F.sum("_begins").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("user_id", "session_number").agg(
+                    F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+                    F.sum("_events").alias("event_count"), F.max("_stage").alias("_stage")))
     return sessions.select(
         "user_id", "session_number", "session_start", "session_end", "event_count",
         F.when(F.col("_stage") > 0, F.get(names, F.col("_stage").cast("int") - 1)).alias("furthest_stage"))

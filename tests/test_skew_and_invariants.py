@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelscope.operators import cleaning as C
+from funnelscope.operators import journeys as J
 from funnelscope.sources import schemas
 from funnelscope.sources.io import load_shop_tables
 
@@ -36,6 +37,35 @@ def test_sliced_previous_equals_plain_window(spark):
     assert sorted(sliced.collect()) == sorted(plain.collect())
 
 
+def _most_rows_in_a_partition(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_known_events_spread_a_very_active_user(spark):
+    ev = _events(spark)
+    users = spark.createDataFrame([("hot",), ("u1",), ("u1",), ("u2",)], "user_id string")
+    plain = C.dedupe_events(C.drop_orphans(ev, users))
+    known = C.known_events(ev, users)
+    assert sorted(known.drop("_slice").collect()) == sorted(plain.collect())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert _most_rows_in_a_partition(C.known_events(ev, users)) < plain.count() / 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_sessions_cross_slices(spark):
+    ev = _events(spark)
+    for seconds in (600, 7_200):
+        w = Window.partitionBy("user_id").orderBy("timestamp", "event_id")
+        starts = F.coalesce(F.col("timestamp") > F.lag("timestamp").over(w) + F.expr(f"INTERVAL {seconds} SECONDS"),
+                            F.lit(True)).cast("long")
+        plain = (ev.where("timestamp is not null").withColumn("s", starts).withColumn("n", F.sum("s").over(w))
+                 .groupBy("user_id", "n").agg(F.min("timestamp"), F.max("timestamp"), F.count("*")))
+        got = J.user_sessions(ev, seconds).drop("furthest_stage")
+        assert sorted(got.collect()) == sorted(plain.collect())
+
+
 def test_clean_tables_ignore_partitioning(spark, odd_dir):
     t = load_shop_tables(spark, odd_dir, with_params=False)
 
