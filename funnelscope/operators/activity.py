@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope import config
 from funnelscope.functions.exact import pct
 from funnelscope.functions.keys import micros
-from funnelscope.functions.running import Gather, running
 
 DAY = 86_400_000_000
 
@@ -17,19 +15,26 @@ def busiest_spans(events: DataFrame, days: int = 30) -> DataFrame:
     """(user_id, peak_events, peak_start, total_events): each user's fullest span of `days`, the earliest on ties.
 
     A span starts at an event and ends just before the same time `days` later.
-    It holds the events before its end less those before its start, so a
-    running count at both places gives every span without gathering its events.
+    It holds the events before its end less those before its start.  Time is cut
+    into blocks as long as a span, so that a span lies in the block of its start
+    and the next one: every event is sent to its own block and the one before, and a
+    task holds two blocks of a user at a time, however long the history is.
     """
-    times = events.where("timestamp is not null").groupBy("user_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("n")).withColumn("_at", micros("timestamp"))
-    starts = times.select("user_id", "_at", "n", "timestamp", F.lit(-1).alias("sign"))
-    ends = times.select("user_id", F.col("_at") + days * DAY, F.lit(0).cast("long"), "timestamp", F.lit(1))
-    counted = running(starts.union(ends), ["user_id"], "_at", config.USER_SLICE_HOURS * DAY // 24,
-                      before=Gather(F.col("n"), same_place=False))
-    spans = counted.groupBy("user_id", "timestamp").agg(
-        F.sum(F.col("sign") * F.col("before")).alias("events"), F.sum("n").alias("n"))
+    width = days * DAY
+    times = events.where("timestamp is not null").select("user_id", "timestamp", micros("timestamp").alias("_at")).withColumn(
+        "_own", F.floor(F.col("_at") / F.lit(width)).cast("long"))
+    blocks = times.select("user_id", "timestamp", "_at", F.explode(F.array("_own", F.col("_own") - 1)).alias("_block"))
+    by_time = Window.partitionBy("user_id", "_block").orderBy("_at")
+    count = F.count(F.lit(1))
+    spans = blocks.select(
+        "user_id", "_block", "_at", "timestamp",
+        (count.over(by_time.rangeBetween(Window.unboundedPreceding, width - 1))
+         - count.over(by_time.rangeBetween(Window.unboundedPreceding, -1))).alias("events")).where(
+        F.col("_at") < (F.col("_block") + 1) * width)
+    fullest = spans.groupBy("user_id", "_block", "events").agg(
+        F.min("timestamp").alias("timestamp"), count.alias("n"))
     peak = F.min(F.struct((-F.col("events")).alias("less"), "timestamp"))
-    return spans.groupBy("user_id").agg(peak.alias("peak"), F.sum("n").alias("total_events")).select(
+    return fullest.groupBy("user_id").agg(peak.alias("peak"), F.sum("n").alias("total_events")).select(
         "user_id", (-F.col("peak.less")).alias("peak_events"), F.col("peak.timestamp").alias("peak_start"),
         "total_events")
 
