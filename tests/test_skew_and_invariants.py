@@ -54,6 +54,17 @@ def test_known_events_spread_a_very_active_user(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_clean_events_leave_out_unknown_users_without_a_shuffle_by_user(spark):
+    ev = _events(spark)
+    users = spark.createDataFrame([("hot",), ("u1",), ("u1",), ("u2",)], "user_id string")
+    clean = C.clean_events(ev, users)
+    assert sorted(clean.collect()) == sorted(C.flag_events(C.dedupe_events(C.drop_orphans(ev, users))).collect())
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    # The users meet the summary of each slice; no event is shuffled for that.
+    semi = plan[plan.index("Join LeftSemi"):].splitlines()
+    assert "Aggregate" in semi[1] or "Aggregate" in semi[2], semi[:4]
+
+
 def test_sessions_cross_slices(spark):
     ev = _events(spark)
     for seconds in (600, 7_200):
