@@ -8,10 +8,11 @@ in its place, otherwise NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.keys import minute_key
+from funnelscope.operators.cleaning import known_slices, with_slice
 
 
 def _beyond_first(rows: DataFrame, keys: list, order: list[str], row_id: str) -> DataFrame:
@@ -22,17 +23,24 @@ def _beyond_first(rows: DataFrame, keys: list, order: list[str], row_id: str) ->
             .select(*rows.columns, "reason", "kept_id"))
 
 
-def _without_user(facts: DataFrame, users: DataFrame) -> DataFrame:
-    return _because(facts.join(users.select("user_id"), "user_id", "left_anti").select(*facts.columns),
-                    "unknown_user")
+def _left_out(facts: DataFrame, users: DataFrame, time: str, keys: list, order: list[str], row_id: str,
+              invalid: Column | None = None) -> DataFrame:
+    """Rows of unknown users, then the `invalid` ones, then all but the first of each user and key.
 
-
-def _because(rows: DataFrame, reason: str) -> DataFrame:
-    return rows.select("*", F.lit(reason).alias("reason"), F.lit(None).cast("string").alias("kept_id"))
-
-
-def _of_users(facts: DataFrame, users: DataFrame) -> DataFrame:
-    return facts.join(users.select("user_id"), "user_id", "left_semi").select(*facts.columns)
+    Rows are shuffled once, by user and a slice of time that the key determines, so
+    that a very active user's rows spread over many tasks.
+    """
+    sliced = with_slice(facts, time)
+    known = known_slices(sliced, users).withColumn("_known", F.lit(True))
+    w = Window.partitionBy("user_id", "_slice", *keys).orderBy(*[F.asc_nulls_last(c) for c in order])
+    rows = (sliced.repartition("user_id", "_slice")
+            .withColumn("_first", F.first(row_id).over(w)).withColumn("_n", F.row_number().over(w))
+            .join(known, ["user_id", "_slice"], "left"))
+    reason = F.when(F.col("_known").isNull(), "unknown_user")
+    if invalid is not None:
+        reason = reason.when(invalid, "invalid_amount")
+    return rows.withColumn("reason", reason.when(F.col("_n") > 1, "duplicate")).where("reason is not null").select(
+        *facts.columns, "reason", F.when(F.col("reason") == "duplicate", F.col("_first")).alias("kept_id"))
 
 
 def rejected_users(users: DataFrame) -> DataFrame:
@@ -42,17 +50,14 @@ def rejected_users(users: DataFrame) -> DataFrame:
 
 def rejected_events(events: DataFrame, users_clean: DataFrame) -> DataFrame:
     """Events of unknown users, and repeats of a user's event name and time."""
-    return _without_user(events, users_clean).union(_beyond_first(
-        _of_users(events, users_clean), ["user_id", "event_name", "timestamp"], ["event_id"], "event_id"))
+    return _left_out(events, users_clean, "timestamp", ["event_name", "timestamp"], ["event_id"], "event_id")
 
 
 def rejected_orders(orders: DataFrame, users_clean: DataFrame) -> DataFrame:
     """Orders of unknown users, those without a positive amount, and same-minute resubmissions."""
-    known = _of_users(orders, users_clean)
-    invalid = F.coalesce(F.col("order_amount") <= 0, F.lit(True))
-    return _without_user(orders, users_clean).union(_because(known.where(invalid), "invalid_amount")).union(
-        _beyond_first(known.where(~invalid), ["user_id", "order_amount", minute_key("order_timestamp")],
-                      ["order_timestamp", "order_id"], "order_id"))
+    return _left_out(orders, users_clean, "order_timestamp", ["order_amount", minute_key("order_timestamp")],
+                     ["order_timestamp", "order_id"], "order_id",
+                     invalid=F.coalesce(F.col("order_amount") <= 0, F.lit(True)))
 
 
 def rejected_counts(source_table: str, rejected: DataFrame, row_id: str) -> DataFrame:

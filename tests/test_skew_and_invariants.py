@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.operators import cleaning as C
 from funnelscope.operators import journeys as J
+from funnelscope.operators import rejected as X
 from funnelscope.sources import schemas
 from funnelscope.sources.io import load_shop_tables
 
@@ -65,6 +66,22 @@ def test_clean_events_leave_out_unknown_users_without_a_shuffle_by_user(spark):
     assert "Aggregate" in semi[1] or "Aggregate" in semi[2], semi[:4]
 
 
+def test_rejected_events_spread_a_very_active_user(spark):
+    ev = _events(spark)
+    twice = ev.union(ev)
+    users = spark.createDataFrame([("hot",), ("u1",), ("u2",)], "user_id string")
+    rejected = X.rejected_events(twice, users)
+    counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    clean = C.dedupe_events(C.drop_orphans(twice, users)).count()
+    assert sum(counts.values()) == twice.count() - clean
+    assert counts["unknown_user"] == twice.where("user_id not in ('hot', 'u1', 'u2')").count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert _most_rows_in_a_partition(rejected.where("reason = 'duplicate'")) < ev.count() / 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_sessions_cross_slices(spark):
     ev = _events(spark)
     for seconds in (600, 7_200):
