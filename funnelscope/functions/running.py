@@ -37,7 +37,7 @@ KINDS: dict[str, tuple[Callable, Callable]] = {
     "sum": (F.sum, _sum), "product": (F.product, _product), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
-def running(df: DataFrame, keys: list[str], place: str, width: int | Column, backwards: bool = False,
+def running(df: DataFrame, keys: list[str], place: str, width: int | Column | None, backwards: bool = False,
             then_by: tuple[str, ...] = (), **gathered: Gather) -> DataFrame:
     """Add one column per `gathered` entry: its values over the rows up to this one.
 
@@ -45,20 +45,27 @@ def running(df: DataFrame, keys: list[str], place: str, width: int | Column, bac
     `then_by` where that ties; `width` is how much of it a slice covers; `backwards` gathers from the end instead.  Keys
     and places must not be NULL.  A sum over no rows is 0, a product 1, others NULL.
     df is read twice, so write it first where it takes long to work out.
+
+    With None as `width` a history is not cut, and one task holds all of it.  For short
+    histories that moves far less: df is read once and shuffled once, and not again by
+    further calls whose keys include these.
     """
     order = [place, *then_by]
     by = [F.desc(c) for c in order] if backwards else [F.asc(c) for c in order]
     slice_order = F.desc("_slice") if backwards else F.asc("_slice")
     earlier = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*by)
+    inside = Window.partitionBy(*keys, *([] if width is None else ["_slice"])).orderBy(*by)
+    here = {name: KINDS[g.how][0](g.value).over(inside.rangeBetween(
+        Window.unboundedPreceding, Window.currentRow if g.same_place else -1)) for name, g in gathered.items()}
+    if width is None:
+        return df.select(*df.columns, *[KINDS[g.how][1](F.lit(None), here[name]).alias(name)
+                                        for name, g in gathered.items()])
 
     rows = df.withColumn("_slice", F.floor(F.col(place) / F.lit(width)).cast("long"))
     slices = rows.groupBy(*keys, "_slice").agg(*[
         KINDS[g.how][0](g.value).alias(name) for name, g in gathered.items()])
     slices = slices.select(*keys, "_slice", *[
         KINDS[g.how][0](name).over(earlier).alias(f"_before_{name}") for name, g in gathered.items()])
-    here = {name: KINDS[g.how][0](g.value).over(inside.rangeBetween(
-        Window.unboundedPreceding, Window.currentRow if g.same_place else -1)) for name, g in gathered.items()}
     return rows.withColumns({f"_here_{name}": c for name, c in here.items()}).join(slices, [*keys, "_slice"]).select(
         *df.columns, *[KINDS[g.how][1](F.col(f"_before_{name}"), F.col(f"_here_{name}")).alias(name)
                        for name, g in gathered.items()])

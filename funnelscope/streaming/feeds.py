@@ -13,7 +13,7 @@ ordering, not by arrival.
   Every `compact_every` batches the sink is rewritten without the losers.
 * `monthly_revenue` sums the order sink per month, so a replaced order moves its
   amount with it.
-* `cart_reminder_feed` plans each user's cart reminders anew whenever events of the
+* `cart_reminder_feed` plans a user's cart reminders anew whenever cart events of the
   user arrive.  A reminder falls due when the newest event of anybody passes its
   time, so it needs no further event of its user.
 * `funnel_stage_feed` keeps exact distinct users per stage with Spark's state
@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from funnelscope import config
 from funnelscope.functions.keys import month_start
 from funnelscope.operators import incremental as inc
-from funnelscope.operators.carts import cart_reminders
+from funnelscope.operators.carts import cart_reminders, is_cart_event
 from funnelscope.sources.store import latest_version, new_version
 
 
@@ -118,20 +118,24 @@ def cart_reminder_feed(spark: SparkSession, events: DataFrame, users_clean: Data
                        compact_every: int = 100) -> StreamingQuery:
     """Keep under `sink` the events so far and the cart reminders planned from them.
 
-    Each micro-batch adds one row per user in it, with all reminders of that user,
-    and the row of the latest batch counts.  So a late event can change or
-    withdraw a reminder, and a batch replayed after a restart changes nothing.
+    Each micro-batch adds one row per user whose cart events are in it, with all
+    reminders of that user, and the row of the latest batch counts.  So a late event
+    can change or withdraw a reminder, and a batch replayed after a restart changes
+    nothing.  One more row, without a user, holds the time of the newest event so far.
     """
     def plan(batch: DataFrame, batch_id: int) -> None:
         inc.merge_events(spark, f"{sink}/events", batch, users_clean)
         if (batch_id + 1) % compact_every == 0:
             inc.compact(spark, f"{sink}/events", inc.EVENTS)
-        history = inc.read_deduped_events(spark, f"{sink}/events").join(
-            batch.select("user_id"), "user_id", "left_semi")
-        reminders = cart_reminders(history).groupBy("user_id").agg(
-            F.collect_list(F.struct("remind_at", "products")).alias("reminders"))
-        latest = history.groupBy("user_id").agg(F.max("timestamp").alias("latest"))
-        latest.join(reminders, "user_id", "left").withColumn("batch", F.lit(batch_id)).write.mode(
+        stored = inc.read_deduped_events(spark, f"{sink}/events").where(is_cart_event())
+        users = batch.where(is_cart_event() & F.col("user_id").isNotNull()).select("user_id").distinct()
+        reminders = cart_reminders(stored.join(users, "user_id", "left_semi")).select(
+            "user_id", F.struct("remind_at", "products").alias("reminder"))
+        # A user without any reminder left gets an empty list.
+        planned = reminders.unionByName(users, allowMissingColumns=True).groupBy("user_id").agg(
+            F.collect_list("reminder").alias("reminders"))
+        newest = inc.newest_event(spark, f"{sink}/events").toDF("latest")
+        planned.unionByName(newest, allowMissingColumns=True).withColumn("batch", F.lit(batch_id)).write.mode(
             "append").parquet(f"{sink}/reminders")
 
     return _start(events, plan, checkpoint, available_now)

@@ -21,12 +21,13 @@ def shop(request):
     return request.getfixturevalue(request.param)
 
 
-def test_running_totals_equal_one_window(spark):
+@pytest.mark.parametrize("width", [10, None])
+def test_running_totals_equal_one_window(spark, width):
     rows = spark.range(400).selectExpr("id % 3 as k", "id * 7 % 90 as place", "id * 13 % 11 as v")
     whole = Window.partitionBy("k").orderBy(F.desc("place"))
     expected = rows.select("k", "place", "v", F.sum("v").over(whole).alias("total"), F.max("v").over(
         whole.rangeBetween(Window.unboundedPreceding, -1)).alias("highest"))
-    found = running(rows, ["k"], "place", 10, backwards=True, total=Gather(F.col("v")),
+    found = running(rows, ["k"], "place", width, backwards=True, total=Gather(F.col("v")),
                     highest=Gather(F.col("v"), "max", same_place=False))
     assert Counter(found.collect()) == Counter(expected.collect())
 
@@ -57,8 +58,22 @@ def test_cart_reminders(spark, shop):
                 behaviour_sql.CART_REMINDERS)
 
 
+def test_cart_reminders_with_some_long_histories(spark, shop):
+    m = jobs.model(spark, shop)
+    events = cleaning.dedupe_events(cleaning.drop_orphans(m.raw.events, m.table("clean_users")))
+    long = carts.cart_reminders(events, long_history=2).collect()
+    assert long and Counter(map(str, long)) == Counter(map(str, carts.cart_reminders(events).collect()))
+
+
+def test_short_cart_histories_are_shuffled_once(spark):
+    events = spark.createDataFrame([("u", "add_to_cart", datetime(2024, 5, 1), "p")],
+                                   "user_id string, event_name string, timestamp timestamp_ntz, product_id string")
+    plan = carts.cart_reminders(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_reminders_after_restarts_and_late_events(spark, tmp_path):
-    """Invented users: a leaves a cart, b pays, and what they did arrives in three parts."""
+    """Invented users: a leaves a cart, b pays, and what they did arrives in parts."""
     day = datetime(2024, 5, 1, 12)
     ids = iter(range(100))
 
@@ -76,6 +91,10 @@ def test_reminders_after_restarts_and_late_events(spark, tmp_path):
     assert arrive(("c", "visit", 30, None)) == [("a", 25, ["p1", "p2"]), ("b", 26, ["p3"])]
     # A late payment withdraws a reminder, and a late removal changes one.
     assert arrive(("b", "payment", 3, None), ("a", "remove_from_cart", 2, "p2")) == [("a", 25, ["p1"])]
+    # A removal leaves no reminder, and a visit plans nothing anew.
+    assert arrive(("a", "remove_from_cart", 4, "p1"), ("b", "visit", 40, None)) == []
+    planned = spark.read.parquet(f"{tmp_path}/sink/reminders").where("batch = 3 and user_id is not null")
+    assert [r.user_id for r in planned.collect()] == ["a"]
 
 
 def test_give_up_paths_equal_brute_force(spark):
